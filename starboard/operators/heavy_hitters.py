@@ -23,6 +23,7 @@ import math
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from starboard.config import ship_package
 from starboard.operators.ranking import top_k
 
 
@@ -50,6 +51,7 @@ def approx_top_counts(df: DataFrame, key: str, k: int = 10, error: float = 0.000
     row count of the exact count.
     """
     counters = max(k, math.ceil(1.0 / error))
+    ship_package(df.sparkSession)
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
         _summarise(key, counters), schema=f"{key} string, est long")
     merged = summaries.groupBy(key).agg(F.sum("est").cast("bigint").alias(name))
