@@ -36,12 +36,13 @@ REASON_MALFORMED = "malformed"
 REASON_MISSING_REVIEWER = "missing_reviewer"
 REASON_MISSING_ASIN = "missing_asin"
 
-_WHITESPACE_EDGES = r"^\s+|\s+$"
+# White space trimmed from both ends of a line: space, tab, LF, CR and FF.
+_WHITESPACE = " \t\n\r\f"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
 def _trimmed(value: Column) -> Column:
-    return F.regexp_replace(value, _WHITESPACE_EDGES, "")
+    return F.btrim(value, F.lit(_WHITESPACE))
 
 
 def _object_fields(value: Column) -> Column:
@@ -49,6 +50,17 @@ def _object_fields(value: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(_trimmed(value)), "$", "map<string,variant>")
 
 
+def _parsed_once(value: Column) -> Column:
+    """``_object_fields`` as a generated column, so each line is parsed exactly once.
+
+    The many field readers and the filters on the validation result all
+    refer to the parsed map.  Were it a plain projection, the optimizer would
+    push those filters below it and inline the parse into every reference; a
+    one-element explode is a boundary it neither inlines nor pushes through.
+    """
+    return F.explode(F.array(_object_fields(value)))
+
+
 def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -99,7 +111,7 @@ def parse_feed_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     are read from the parsed map.
     """
     value = F.col(value_col)
-    staged = lines.select("*", _object_fields(value).alias("_fields"),
+    staged = lines.select("*", _parsed_once(value).alias("_fields"),
                           F.coalesce(_trimmed(value) == "", F.lit(True)).alias("is_blank"))
     fields = F.col("_fields")
     reviewer = F.coalesce(_non_empty_string(F.element_at(fields, F.lit("reviewerID"))),
@@ -147,7 +159,7 @@ def scan_review_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     value = F.col(value_col)
     staged = (lines.where(F.coalesce(_trimmed(value) != "", F.lit(False)))
-              .select(value.alias("_line"), _object_fields(value).alias("_fields")))
+              .select(value.alias("_line"), _parsed_once(value).alias("_fields")))
     fields = F.col("_fields")
     out = []
     for name, spark_type in REVIEW_FIELDS:
