@@ -85,15 +85,19 @@ def _typed(v: Column, spark_type: str) -> Column:
     raise ValueError(f"unsupported field type {spark_type}")
 
 
-def _field(fields: Column, name: str, case_insensitive: bool) -> Column:
-    """The VARIANT value of key ``name``; optionally matched ignoring case."""
-    exact = F.element_at(fields, F.lit(name))
-    if not case_insensitive:
-        return exact
+def _typed_field(fields: Column, name: str, spark_type: str) -> Column:
+    """Key ``name`` read as ``spark_type``, matching the key name ignoring case.
+
+    The exactly spelled key wins when its value has the expected JSON type;
+    otherwise the first other spelling whose value has it.
+    """
+    exact = _typed(F.element_at(fields, F.lit(name)), spark_type)
     lowered = name.lower()
-    other = F.try_element_at(
-        F.map_values(F.map_filter(fields, lambda k, _v: F.lower(k) == F.lit(lowered))), F.lit(1))
-    return F.coalesce(exact, other)
+    others = F.map_values(F.map_filter(fields, lambda k, _v: (F.lower(k) == F.lit(lowered))
+                                       & (k != F.lit(name))))
+    typed_others = F.filter(F.transform(others, lambda v: _typed(v, spark_type)),
+                            lambda x: x.isNotNull())
+    return F.coalesce(exact, F.try_element_at(typed_others, F.lit(1)))
 
 
 def _non_empty_string(v: Column) -> Column:
@@ -164,7 +168,7 @@ def scan_review_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
     out = []
     for name, spark_type in REVIEW_FIELDS:
         target = "reviewerId" if name == "reviewerID" else name
-        out.append(_typed(_field(fields, name, case_insensitive=True), spark_type).alias(target))
+        out.append(_typed_field(fields, name, spark_type).alias(target))
     corrupt = F.when(fields.isNull(), F.col("_line")).alias("_corrupt_record")
     return staged.select(*out, corrupt)
 
