@@ -21,8 +21,11 @@ def build_session(master: str = "local[*]", app_name: str = "starboard",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """A session with the settings these jobs are written for.
 
-    AQE re-plans joins and coalesces small shuffle partitions at run time, the
-    session time zone is UTC (review timestamps are UTC) and the web UI is off.
+    AQE re-plans joins, splits skewed join partitions and coalesces small
+    shuffle partitions at run time; streaming state lives in RocksDB, which
+    keeps per-key state (one row per reviewer-book pair) off the JVM heap;
+    the session time zone is UTC (review timestamps are UTC) and the web UI
+    is off.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -30,7 +33,9 @@ def build_session(master: str = "local[*]", app_name: str = "starboard",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra.items():

@@ -56,11 +56,24 @@ def without_pairs(reviews: DataFrame, pairs: DataFrame,
                   keys: tuple[str, ...] = ("reviewerID", "asin")) -> DataFrame:
     """Rows whose key pair is not in ``pairs``; rows with a NULL key always stay.
 
-    A left anti join on exact equality.  ``pairs`` is reduced to distinct keys
-    first, so repeated entries change nothing.  Spark chooses the join
-    strategy; with AQE a small ``pairs`` becomes a broadcast at run time,
-    a large one a sort-merge join.
+    A left anti join on exact equality.  ``pairs`` is reduced to distinct
+    non-NULL keys first, so repeated entries change nothing.  Spark chooses
+    the strategy: with AQE a small ``pairs`` becomes a broadcast at run time,
+    a large one a sort-merge join whose hot keys AQE splits.
+
+    Rows with a NULL key can never match, but in a shuffle they would all hash
+    to one partition, and NULL may be the most common key.  They get a third
+    join key, a hash of their content, which spreads them over all partitions;
+    every row of ``pairs`` has 0 there and a NULL key matches nothing anyway,
+    so the result is unchanged.
     """
-    distinct_pairs = pairs.select(*keys).where(
-        F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()).distinct()
-    return reviews.join(distinct_pairs, list(keys), "left_anti").select(*reviews.columns)
+    k0, k1 = keys
+    distinct_pairs = (pairs.select(*keys)
+                      .where(F.col(k0).isNotNull() & F.col(k1).isNotNull())
+                      .distinct()
+                      .withColumn("_spread", F.lit(0).cast("bigint")))
+    has_null = F.col(k0).isNull() | F.col(k1).isNull()
+    spread = F.when(has_null, F.xxhash64(*reviews.columns)).otherwise(F.lit(0).cast("bigint"))
+    return (reviews.withColumn("_spread", spread)
+            .join(distinct_pairs, [k0, k1, "_spread"], "left_anti")
+            .select(*reviews.columns))

@@ -30,7 +30,9 @@ def takedown_counts_by_reason(reviews: DataFrame, takedowns: DataFrame) -> DataF
                .where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
                .distinct())
     pairs = triples.select(*PAIR).distinct()
-    per_pair = (reviews.select(*PAIR).join(pairs, list(PAIR), "left_semi")
+    # Rows with a NULL key cannot match; dropping them first keeps them out of the shuffle.
+    keyed = reviews.select(*PAIR).where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
+    per_pair = (keyed.join(pairs, list(PAIR), "left_semi")
                 .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("matched")))
     joined = triples.join(per_pair, list(PAIR), "left")
     return joined.groupBy("reason").agg(

@@ -58,11 +58,21 @@ def feed_line_stream(spark: SparkSession, landing_dir: str,
 
 
 def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per pair: emit +1 for a newer latest line, and -1 for the one it replaces."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(list(ARRIVAL_ORDER), kind="stable")
-    best = rows.iloc[-1]
-    best_order = (pd.Timestamp(best["arrived_at"]), best["file_name"], int(best["line_number"]))
+    """Per pair: emit +1 for a newer latest line, and -1 for the one it replaces.
+
+    The group's rows arrive in Arrow chunks; only the best row so far is
+    kept, so memory stays bounded even for a pair with very many lines.
+    """
+    best, best_order = None, None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        top = chunk.sort_values(list(ARRIVAL_ORDER), kind="stable").iloc[-1]
+        order = (pd.Timestamp(top["arrived_at"]), top["file_name"], int(top["line_number"]))
+        if best_order is None or order > best_order:
+            best, best_order = top, order
+    if best is None:
+        return
     previous = state.get if state.exists else None
     if previous is not None:
         prev_order = (pd.Timestamp(previous[0]), previous[1], int(previous[2]))
