@@ -191,17 +191,23 @@ def book_urls(reviews: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame
 def _popular(reviews: DataFrame, pool: int, yearly: bool, years: Years) -> DataFrame:
     """Books in both the top ``pool`` by total_points and by review_numbers.
 
-    Both lists rank the same aggregate, so Spark reuses its shuffle; each list
-    is a top-k (TakeOrderedAndProject, or a per-year window group limit) of at
-    most ``pool`` rows per year, and the final equi-join of the two small lists
-    drops the NULL asin.
+    Each list is a top-k of at most ``pool`` rows per year (TakeOrderedAndProject,
+    or a window group limit applied before the shuffle), and the two small
+    lists are joined.  The join matches all three columns, NULL-safe: for one
+    book both sides carry the same values, so the result is the same as
+    joining on the key, but both branches then need the whole aggregate and
+    Spark computes it once, reusing its shuffle instead of scanning twice.
+    The NULL asin can hold a place in either list but is never returned.
     """
     scoped, by = _scope(reviews, yearly, years, ["asin", "overall"])
     totals = rating_totals(scoped, [*by, "asin"])
-    by_points = top_k(totals, "total_points", "asin", pool, by=by, rank_col=None)
-    by_count = top_k(totals, "review_numbers", "asin", pool, by=by, rank_col=None).select(*by, "asin")
-    return by_points.where(F.col("asin").isNotNull()).join(by_count, [*by, "asin"], "inner") \
-        .select(*by, "asin", "total_points", "review_numbers")
+    by_points = top_k(totals, "total_points", "asin", pool, by=by, rank_col=None).alias("p")
+    by_count = top_k(totals, "review_numbers", "asin", pool, by=by, rank_col=None).alias("c")
+    cond = F.col("p.asin") == F.col("c.asin")
+    for c in [*by, "total_points", "review_numbers"]:
+        cond = cond & F.col(f"p.{c}").eqNullSafe(F.col(f"c.{c}"))
+    return (by_points.where(F.col("asin").isNotNull()).join(by_count, cond, "inner")
+            .select(*[F.col(f"p.{c}") for c in [*by, "asin", "total_points", "review_numbers"]]))
 
 
 def popular_books(reviews: DataFrame, pool: int = 100) -> DataFrame:
