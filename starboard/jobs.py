@@ -298,5 +298,9 @@ def approx_most_reviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
                              name="est_reviews")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "DataFrame", "SparkSession", "F", "annotations", "WORKING_COLUMNS")]
+JOBS = {
+    name: obj for name, obj in sorted(globals().items())
+    if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", None) == __name__
+}
+
+__all__ = sorted(JOBS)

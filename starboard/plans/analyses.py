@@ -295,12 +295,15 @@ def yearly_rating_histogram(reviews: DataFrame, years: Years = ALL_YEARS) -> Dat
 
 
 def approx_yearly_distinct_reviewers(reviews: DataFrame, years: Years = ALL_YEARS,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL reviewers per year (HyperLogLog++).
+                                     lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL reviewers per year, from HyperLogLog sketches.
 
-    ``rsd`` is the relative standard deviation of each estimate; at 0.01 a
-    4% error is four standard deviations.  Repeats never change a sketch.
+    With ``lg_config_k=14`` (2^14 buckets) the relative standard error is
+    about 0.8%, so a 4% error is five standard errors away.  Sketches are
+    built map-side, merged per year and never grow with the data; repeats
+    never change a sketch.
     """
     scoped, by = _scope(reviews.where(F.col("reviewerID").isNotNull()), True, years, ["reviewerID"])
     return scoped.groupBy(*by).agg(
-        F.approx_count_distinct("reviewerID", rsd).cast("double").alias("distinct_reviewers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", lg_config_k))
+        .cast("double").alias("distinct_reviewers"))
