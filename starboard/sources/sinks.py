@@ -47,7 +47,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the fully written versions under ``table_dir``, oldest first."""
     jvm, fs, root = _hadoop_fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -74,7 +75,7 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
 
 def read_current_version(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest fully written version of the table at ``table_dir``."""
-    versions = _committed_versions(spark, table_dir)
+    versions = committed_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{versions[-1]}")

@@ -11,6 +11,11 @@ its latest batch, and rank the current values.
 The ranking happens at read time over the per-key table, so a correction
 that lowers a book's count, or moves a review between years, is reflected
 without recomputing anything from the raw feed.
+
+``compact_changelog`` folds the log into a snapshot (a new version under
+``<table>/_snapshots``, recording the last batch it covers); readers then
+combine the newest snapshot with the later batches only, so reading does not
+slow down as micro-batches accumulate.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -27,8 +32,11 @@ from starboard.functions.columns import (
 from starboard.operators.filters import with_year
 from starboard.operators.latest import latest_per_key
 from starboard.operators.ranking import top_k
+from starboard.sources.sinks import committed_versions, read_current_version, write_new_version
 from starboard.streaming.feed_stream import CHANGE_SCHEMA
 
+_SNAPSHOTS = "_snapshots"
+
 
 def _change() -> Column:
     return F.col("change")
@@ -90,13 +98,39 @@ def start_feed_aggregate(spark: SparkSession, name: str, changes_dir: str, table
     return writer.start()
 
 
-def read_changelog(spark: SparkSession, name: str, table_dir: str) -> DataFrame:
-    """Current value per key of aggregate ``name``: the row from the key's latest batch."""
+def _fold(spark: SparkSession, name: str, table_dir: str, through: int | None = None) -> DataFrame:
+    """Each key's row from its latest batch, keeping ``batch_id``; optionally up to ``through``."""
     keys, _ = AGGREGATES[name]
     log = spark.read.parquet(table_dir)
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = latest_per_key(log.select(*keys, "batch_id", *value_cols), keys, ["batch_id"])
-    return latest.drop("batch_id")
+    log = log.select(*keys, F.col("batch_id").cast("bigint").alias("batch_id"), *value_cols)
+    snapshots = f"{table_dir.rstrip('/')}/{_SNAPSHOTS}"
+    if committed_versions(spark, snapshots):
+        snap = read_current_version(spark, snapshots)
+        covered = snap.agg(F.max("through_batch")).first()[0]
+        log = log.where(F.col("batch_id") > F.lit(covered)).unionByName(
+            snap.select(*keys, F.col("through_batch").cast("bigint").alias("batch_id"), *value_cols))
+    if through is not None:
+        log = log.where(F.col("batch_id") <= F.lit(through))
+    return latest_per_key(log, keys, ["batch_id"])
+
+
+def read_changelog(spark: SparkSession, name: str, table_dir: str) -> DataFrame:
+    """Current value per key of aggregate ``name``: the row from the key's latest batch."""
+    return _fold(spark, name, table_dir).drop("batch_id")
+
+
+def compact_changelog(spark: SparkSession, name: str, table_dir: str) -> int:
+    """Fold the batches written so far into a new snapshot; returns the last batch covered.
+
+    Safe while the stream runs: batches written after the fold started have a
+    greater id and stay in the log for readers.
+    """
+    through = spark.read.parquet(table_dir).agg(F.max("batch_id")).first()[0]
+    folded = _fold(spark, name, table_dir, through=int(through)).drop("batch_id")
+    write_new_version(folded.withColumn("through_batch", F.lit(int(through)).cast("bigint")),
+                      f"{table_dir.rstrip('/')}/{_SNAPSHOTS}")
+    return int(through)
 
 
 def feed_yearly_review_counts(spark: SparkSession, table_dir: str) -> DataFrame:

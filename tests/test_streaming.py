@@ -60,6 +60,8 @@ def run_pipeline(spark, root, stop_early: bool):
         for name in G.AGGREGATES:
             G.start_feed_aggregate(spark, name, changes, f"{root}/{name}", cps,
                                    available_now=True, files_per_trigger=1).awaitTermination()
+            if stop_early and i == 1:
+                G.compact_changelog(spark, name, f"{root}/{name}")
     return changes
 
 
