@@ -7,6 +7,7 @@ from starboard.sources.feed_json import (
     REVIEW_FIELDS, parse_feed_lines, valid_feed_reviews, rejected_feed_lines,
     scan_review_json, read_reviews_json,
 )
+from starboard.sources.working_set import ANALYSIS_COLUMNS, cached_reviews
 from starboard.sources.sinks import (
     write_json_lines, read_json_lines, overwrite_table, write_new_version,
     read_current_version,
@@ -17,5 +18,5 @@ __all__ = [
     "REVIEW_FIELDS", "parse_feed_lines", "valid_feed_reviews", "rejected_feed_lines",
     "scan_review_json", "read_reviews_json",
     "write_json_lines", "read_json_lines", "overwrite_table", "write_new_version",
-    "read_current_version",
+    "read_current_version", "ANALYSIS_COLUMNS", "cached_reviews",
 ]

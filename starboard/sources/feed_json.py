@@ -173,6 +173,19 @@ def scan_review_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return staged.select(*out, corrupt)
 
 
-def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines review files permissively (see ``scan_review_json``)."""
-    return scan_review_json(spark.read.text(path))
+def read_reviews_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read JSON Lines review files permissively.
+
+    Without ``schema`` every field is read by its JSON type (see
+    ``scan_review_json``).  With a schema, Spark's JSON reader applies it in
+    permissive mode, keeping malformed lines in ``_corrupt_record``; field
+    names then match exactly and a quoted rating under a double type is NULL.
+    """
+    if schema is None:
+        return scan_review_json(spark.read.text(path))
+    from pyspark.sql.types import StringType, StructField, StructType
+    struct = StructType.fromDDL(schema)
+    if "_corrupt_record" not in struct.fieldNames():
+        struct = struct.add(StructField("_corrupt_record", StringType(), True))
+    return (spark.read.schema(struct).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "_corrupt_record").json(path))

@@ -114,3 +114,23 @@ def test_merge_upserts_deletes_and_is_idempotent(spark):
     assert got == [("", "B1", 4.0), ("R1", "B1", 1.0), ("R7", "B7", 4.0), ("R9", "B9", 2.0)]
     again = merge_feed(merged, feed, takedowns)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_read_reviews_json_with_explicit_schema(spark, tmp_path):
+    path = tmp_path / "typed.jsonl"
+    path.write_text('{"reviewerID":"u1","overall":"5.0"}\n{"reviewerID":"u2","overall":4.0}\n{"broken\n')
+    rows = read_reviews_json(spark, str(path), "reviewerID string, overall double").collect()
+    assert [(r["reviewerID"], r["overall"]) for r in rows[:2]] == [("u1", None), ("u2", 4.0)]
+    assert rows[2]["_corrupt_record"] == '{"broken'
+
+
+def test_cached_working_set_is_released(spark, data_root):
+    from starboard.plans import analyses as A
+    from starboard.sources import cached_reviews, read_book_reviews
+    reviews = read_book_reviews(spark, f"{data_root}/sf0.01")
+    with cached_reviews(reviews) as working:
+        assert working.is_cached
+        first = A.top_reviewers(working).collect()
+        assert A.total_reviews(working).first()[0] == reviews.count()
+    assert not working.is_cached
+    assert first == A.top_reviewers(reviews).collect()
