@@ -159,6 +159,11 @@ def yearly_book_star_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.yearly_book_star_buckets(_reviews(spark, data_dir))
 
 
+def yearly_verified_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of verified-purchase reviews per year."""
+    return A.yearly_verified_share(_reviews(spark, data_dir))
+
+
 def yearly_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per rating value and year."""
     return A.yearly_rating_histogram(_reviews(spark, data_dir))
@@ -233,6 +238,11 @@ def takedown_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the feed
 
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed lines per arrival month and lag between review date and arrival."""
+    return feed.feed_arrival_lag(read_review_lines(spark, data_dir))
+
+
 def reviews_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines read permissively, malformed lines kept as corrupt records."""
     return scan_review_json(read_review_lines(spark, data_dir))

@@ -294,6 +294,22 @@ def yearly_rating_histogram(reviews: DataFrame, years: Years = ALL_YEARS) -> Dat
     return review_counts(scoped, [*by, "overall"], "reviews")
 
 
+def yearly_verified_share(reviews: DataFrame, years: Years = ALL_YEARS) -> DataFrame:
+    """Per year: reviews, verified_reviews, unknown_verified and verified_share.
+
+    verified_share = verified_reviews / reviews whose flag is known; NULL when
+    no review of the year has a known flag.
+    """
+    scoped, by = _scope(reviews, True, years, ["verified"])
+    counts = scoped.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.coalesce(F.col("verified"), F.lit(False))).alias("verified_reviews"),
+        F.count_if(F.col("verified").isNull()).alias("unknown_verified"))
+    known = F.col("reviews") - F.col("unknown_verified")
+    return counts.withColumn("verified_share",
+                             F.when(known > 0, F.col("verified_reviews") / known))
+
+
 def approx_yearly_distinct_reviewers(reviews: DataFrame, years: Years = ALL_YEARS,
                                      lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-NULL reviewers per year, from HyperLogLog sketches.

@@ -49,3 +49,31 @@ def feed_rejections(feed_lines: DataFrame) -> DataFrame:
 def feed_valid_reviews(feed_lines: DataFrame) -> DataFrame:
     """Typed valid reviews of the feed, one per line, with their arrival columns."""
     return valid_feed_reviews(feed_lines).withColumn("line_number", F.col("line_number").cast("bigint"))
+
+
+# Lag buckets between a review's date and the arrival of its feed file.
+LAG_BUCKETS = (("future", None, 0), ("within_7_days", 0, 7), ("within_60_days", 7, 60),
+               ("older", 60, None))
+
+
+def feed_arrival_lag(feed_lines: DataFrame) -> DataFrame:
+    """Valid feed lines per arrival month and lag bucket, to watch late data.
+
+    lag = arrival time minus the review's date (unixReviewTime), in days:
+    'future' below 0, 'within_7_days' below 7, 'within_60_days' below 60,
+    'older' otherwise, and 'unknown' without a review date.  Every valid
+    line counts, redeliveries included, since they all arrived.
+    """
+    valid = valid_feed_reviews(feed_lines)
+    lag_days = (F.unix_seconds("arrived_at") - F.col("unixReviewTime")) / F.lit(86400.0)
+    bucket = F.when(F.col("unixReviewTime").isNull(), F.lit("unknown"))
+    for name, low, high in LAG_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (lag_days >= low)
+        if high is not None:
+            cond = cond & (lag_days < high)
+        bucket = bucket.when(cond, F.lit(name))
+    return (valid.select(F.date_format("arrived_at", "yyyy-MM").alias("arrival_month"),
+                         bucket.alias("lag_bucket"))
+            .groupBy("arrival_month", "lag_bucket").agg(F.count(F.lit(1)).alias("reviews")))
