@@ -33,21 +33,21 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
     fields compared one by one.  Exact, in two phases so that whole rows
     (review text included) are not all shuffled:
 
-    1. a 128-bit fingerprint of every row (two 64-bit hashes) is counted, a
-       shuffle of 16 bytes per distinct fingerprint and partition;
+    1. a 64-bit fingerprint of every row is counted, a shuffle of a few bytes
+       per distinct fingerprint and partition;
     2. only rows whose fingerprint occurs twice or more are kept (a semi join
        that AQE broadcasts when the candidates are few) and grouped on every
-       column, which removes any row that merely shares a fingerprint.
+       column.
 
-    Copies of a row always share its fingerprint, so no duplicate is missed.
+    Copies of a row always share its fingerprint, so no duplicate is missed;
+    rows that merely share a fingerprint fall apart in the final grouping.
     """
     cols = reviews.columns
-    fingerprinted = reviews.select(
-        "*", F.xxhash64(*cols).alias("_h1"), F.xxhash64(F.lit("second"), *cols).alias("_h2"))
-    candidates = (fingerprinted.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select("_h1", "_h2"))
-    repeated = fingerprinted.join(candidates, ["_h1", "_h2"], "left_semi")
-    grouped = repeated.groupBy("_h1", "_h2", *cols).agg(F.count(F.lit(1)).alias("copies"))
+    fingerprinted = reviews.select("*", F.xxhash64(*cols).alias("_fp"))
+    candidates = (fingerprinted.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
+                  .where(F.col("_n") > 1).select("_fp"))
+    repeated = fingerprinted.join(candidates, "_fp", "left_semi")
+    grouped = repeated.groupBy("_fp", *cols).agg(F.count(F.lit(1)).alias("copies"))
     return (grouped.where(F.col("copies") > 1)
             .select("reviewerID", "asin", "reviewTime", "overall", "summary", "copies"))
 
