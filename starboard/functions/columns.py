@@ -32,18 +32,29 @@ def product_url(asin: str | Column = "asin", base_url: str = DEFAULT_BASE_URL) -
     return F.concat(F.lit(base_url), _col(asin))
 
 
+# The export's usual date format, 'MM d, yyyy'.  In such a text the only run of
+# four digits is the year, so the substring rule reduces to reading it.
+_USUAL_DATE = r"^[0-9]{2} [0-9]{1,2}, [0-9]{4}$"
+
+
 def review_years(review_time: str | Column = "reviewTime",
                  first: int = FIRST_YEAR, last: int = LAST_YEAR) -> Column:
     """Years from ``first`` to ``last`` whose four digits occur in the date text.
 
     A substring test, not date parsing: ``"2010-2011"`` belongs to two years,
     ``"03 4, 2012 (edited 2013)"`` to two, NULL and ``""`` to none.  Each year
-    appears at most once and in ascending order.  Built as an array of CASE
-    expressions so that it compiles into generated code; absent years are NULL
-    and are dropped after the explode (see ``operators.filters.with_year``).
+    appears at most once and in ascending order; absent years are NULL slots,
+    dropped after the explode (see ``operators.filters.with_year``).
+
+    Texts in the usual ``MM d, yyyy`` format take a one-slot array read from
+    the last four characters; any other text is tested against every year of
+    the range.  Both are plain expressions compiled into generated code.
     """
     text = _col(review_time)
-    return F.array(*[F.when(F.instr(text, str(y)) > 0, F.lit(y)) for y in range(first, last + 1)])
+    every_year = F.array(*[F.when(F.instr(text, str(y)) > 0, F.lit(y)) for y in range(first, last + 1)])
+    tail = F.substring(text, -4, 4).cast("int")
+    one_year = F.array(F.when(tail.between(first, last), tail))
+    return F.when(text.rlike(_USUAL_DATE), one_year).otherwise(every_year)
 
 
 def year_match_count(review_time: str | Column = "reviewTime",
