@@ -46,6 +46,18 @@ def total_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.agg(F.count(F.lit(1)).alias("review_count"))
 
 
+def _counts_per_text(reviews: DataFrame, keys: Sequence[str], years: Years) -> DataFrame:
+    """Rows per year and ``keys``, tagging each distinct date text once.
+
+    Rows are first counted per (reviewTime, keys); Spark combines that
+    map-side, so only one row per distinct date text and key value per
+    partition is shuffled.  The years are then read from those few rows and
+    their counts summed per year: the same result as tagging every row.
+    """
+    per_text = reviews.groupBy("reviewTime", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return with_year(per_text, years).drop("reviewTime")
+
+
 def yearly_review_counts(reviews: DataFrame, years: Years = ALL_YEARS) -> DataFrame:
     """Reviews per year: one row per year of the range, 0 for an empty year.
 
@@ -55,7 +67,8 @@ def yearly_review_counts(reviews: DataFrame, years: Years = ALL_YEARS) -> DataFr
     """
     spark: SparkSession = reviews.sparkSession
     first, last = years
-    counted = review_counts(with_year(reviews.select("reviewTime"), years), ["year"], "review_count")
+    counted = (_counts_per_text(reviews.select("reviewTime"), [], years)
+               .groupBy("year").agg(F.sum("_n").alias("review_count")))
     all_years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
     return (all_years.join(F.broadcast(counted), "year", "left")
             .select("year", F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count")))
@@ -290,8 +303,8 @@ def yearly_book_summaries(reviews: DataFrame, years: Years = ALL_YEARS,
 
 def yearly_rating_histogram(reviews: DataFrame, years: Years = ALL_YEARS) -> DataFrame:
     """Reviews per year and exact rating value (NULL is one value)."""
-    scoped, by = _scope(reviews, True, years, ["overall"])
-    return review_counts(scoped, [*by, "overall"], "reviews")
+    tagged = _counts_per_text(reviews.select("reviewTime", "overall"), ["overall"], years)
+    return tagged.groupBy("year", "overall").agg(F.sum("_n").cast("bigint").alias("reviews"))
 
 
 def yearly_verified_share(reviews: DataFrame, years: Years = ALL_YEARS) -> DataFrame:
@@ -300,11 +313,12 @@ def yearly_verified_share(reviews: DataFrame, years: Years = ALL_YEARS) -> DataF
     verified_share = verified_reviews / reviews whose flag is known; NULL when
     no review of the year has a known flag.
     """
-    scoped, by = _scope(reviews, True, years, ["verified"])
-    counts = scoped.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_if(F.coalesce(F.col("verified"), F.lit(False))).alias("verified_reviews"),
-        F.count_if(F.col("verified").isNull()).alias("unknown_verified"))
+    tagged = _counts_per_text(reviews.select("reviewTime", "verified"), ["verified"], years)
+    counts = tagged.groupBy("year").agg(
+        F.sum("_n").cast("bigint").alias("reviews"),
+        F.sum(F.when(F.col("verified"), F.col("_n")).otherwise(0)).cast("bigint").alias("verified_reviews"),
+        F.sum(F.when(F.col("verified").isNull(), F.col("_n")).otherwise(0)).cast("bigint")
+        .alias("unknown_verified"))
     known = F.col("reviews") - F.col("unknown_verified")
     return counts.withColumn("verified_share",
                              F.when(known > 0, F.col("verified_reviews") / known))
