@@ -88,42 +88,56 @@ def yearly_reviewer_counts(reviews: DataFrame, years: Years = ALL_YEARS) -> Data
     return review_counts(tagged, ["year", "reviewerId"], "users_review_number")
 
 
-def _reviewer_leaderboard(reviews: DataFrame, k: int | None, yearly: bool, years: Years,
-                          with_names: bool) -> DataFrame:
-    scoped, by = _scope(reviews, yearly, years, ["reviewerID", "reviewerName"] if with_names else ["reviewerID"])
-    aggs = [F.count(F.lit(1)).alias("users_review_number")]
-    if with_names:
-        # min ignores NULLs: the smallest non-NULL name, in the same aggregate.
-        aggs.append(F.min("reviewerName").alias("reviewerName"))
-    counts = scoped.groupBy(*by, F.col("reviewerID").alias("reviewerId")).agg(*aggs)
+def _reviewer_leaderboard(reviews: DataFrame, k: int | None, yearly: bool, years: Years) -> DataFrame:
+    scoped, by = _scope(reviews, yearly, years, ["reviewerID"])
+    counts = review_counts(scoped.select(*by, F.col("reviewerID").alias("reviewerId")),
+                           [*by, "reviewerId"], "users_review_number")
     return top_k(counts, "users_review_number", "reviewerId", k, by=by)
 
 
+def _with_smallest_names(reviews: DataFrame, board: DataFrame, k: int) -> DataFrame:
+    """Add each ranked reviewer's smallest non-NULL display name to ``board``.
+
+    A minimum over strings would need a sort-based aggregate of every row.
+    Instead only the rows of the at most ``k`` ranked reviewers are kept (a
+    broadcast semi join, bounded by k), reduced to distinct (reviewer, name)
+    pairs by a hash aggregate, and the minimum is taken over those few pairs.
+    The NULL reviewer group gets no name.
+    """
+    ranked_ids = board.select(F.col("reviewerId").alias("reviewerID")).where(F.col("reviewerID").isNotNull())
+    names = (reviews.select("reviewerID", "reviewerName")
+             .where(F.col("reviewerName").isNotNull())
+             .join(F.broadcast(ranked_ids), "reviewerID", "left_semi")
+             .distinct()
+             .groupBy(F.col("reviewerID").alias("reviewerId"))
+             .agg(F.min("reviewerName").alias("reviewerName")))
+    named = board.join(F.broadcast(names), "reviewerId", "left")
+    return top_k(named, "users_review_number", "reviewerId", k).select(
+        "reviewerId", "users_review_number", "reviewerName")
+
+
 def top_reviewers(reviews: DataFrame, k: int | None = 10) -> DataFrame:
     """The k reviewers with the most reviews: reviewerId, users_review_number."""
-    return _reviewer_leaderboard(reviews, k, False, ALL_YEARS, with_names=False)
+    return _reviewer_leaderboard(reviews, k, False, ALL_YEARS)
 
 
 def yearly_top_reviewers(reviews: DataFrame, k: int | None = 5, years: Years = ALL_YEARS) -> DataFrame:
     """Top k reviewers of each year: year, rank, reviewerId, users_review_number."""
-    return _reviewer_leaderboard(reviews, k, True, years, with_names=False)
+    return _reviewer_leaderboard(reviews, k, True, years)
 
 
-def top_reviewers_with_names(reviews: DataFrame, k: int | None = 10) -> DataFrame:
+def top_reviewers_with_names(reviews: DataFrame, k: int = 10) -> DataFrame:
     """Top reviewers with their smallest non-NULL display name (NULL for the NULL group)."""
-    board = _reviewer_leaderboard(reviews, k, False, ALL_YEARS, with_names=True)
-    return board.withColumn("reviewerName",
-                            F.when(F.col("reviewerId").isNotNull(), F.col("reviewerName")))
+    return _with_smallest_names(reviews, top_reviewers(reviews, k), k)
 
 
 def top_reviewer_name(reviews: DataFrame) -> DataFrame:
     """The most active reviewer and their smallest non-NULL display name.
 
     No row when the first-ranked reviewer is the NULL group or the table is
-    empty.  Count and name come from one aggregate, so no second pass and no
-    join are needed.
+    empty.
     """
-    first = _reviewer_leaderboard(reviews, 1, False, ALL_YEARS, with_names=True)
+    first = _with_smallest_names(reviews, top_reviewers(reviews, 1), 1)
     return first.where(F.col("reviewerId").isNotNull()).select("reviewerId", "reviewerName")
 
 
