@@ -33,7 +33,7 @@ from starboard.operators.filters import with_year
 from starboard.operators.latest import latest_per_key
 from starboard.operators.ranking import top_k
 from starboard.sources.sinks import committed_versions, read_current_version, write_new_version
-from starboard.streaming.feed_stream import CHANGE_SCHEMA
+from starboard.streaming.feed_stream import CHANGE_SCHEMA, start_with_state_partitions
 
 _SNAPSHOTS = "_snapshots"
 
@@ -80,8 +80,12 @@ AGGREGATES: dict[str, tuple[tuple[str, ...], Callable[[DataFrame], DataFrame]]]
 def start_feed_aggregate(spark: SparkSession, name: str, changes_dir: str, table_dir: str,
                          checkpoint_dir: str, available_now: bool = True,
                          files_per_trigger: int | None = None,
-                         processing_time: str = "1 minute") -> StreamingQuery:
-    """Start the streaming aggregate ``name`` over the change stream in ``changes_dir``."""
+                         processing_time: str = "1 minute",
+                         state_partitions: int | None = None) -> StreamingQuery:
+    """Start the streaming aggregate ``name`` over the change stream in ``changes_dir``.
+
+    ``state_partitions`` as for ``start_feed_ingest``.
+    """
     _, build = AGGREGATES[name]
     reader = spark.readStream.schema(CHANGE_SCHEMA)
     if files_per_trigger:
@@ -95,7 +99,7 @@ def start_feed_aggregate(spark: SparkSession, name: str, changes_dir: str, table
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return start_with_state_partitions(spark, state_partitions, writer.start)
 
 
 def _fold(spark: SparkSession, name: str, table_dir: str, through: int | None = None) -> DataFrame:

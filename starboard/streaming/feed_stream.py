@@ -110,15 +110,37 @@ def _quarantine(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_number", "value", "reason"))
 
 
+def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
+    """Call ``start()`` with ``state_partitions`` shuffle partitions for that query only.
+
+    A streaming query fixes its number of state partitions in its checkpoint
+    when it first starts, taking it from the session setting at ``start()``;
+    the session setting is restored right after.  Size it for the number of
+    keys in state (one state store per partition and micro-batch).
+    """
+    if not state_partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_feed_ingest(spark: SparkSession, landing_dir: str, changes_dir: str,
                       quarantine_dir: str, checkpoint_dir: str, available_now: bool = True,
                       files_per_trigger: int | None = None,
-                      processing_time: str = "1 minute") -> list[StreamingQuery]:
+                      processing_time: str = "1 minute",
+                      state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start the ingest: the change stream of latest reviews, and the quarantine.
 
     With ``available_now`` each query processes what has landed and stops;
     otherwise it runs continuously on a ``processing_time`` trigger.  Both
-    resume from ``checkpoint_dir`` after a stop.
+    resume from ``checkpoint_dir`` after a stop.  ``state_partitions`` sets
+    the number of state partitions when the ingest first starts (default: the
+    session's shuffle partitions); later restarts keep the checkpoint's.
     """
     lines = feed_line_stream(spark, landing_dir, files_per_trigger)
 
@@ -127,7 +149,7 @@ def start_feed_ingest(spark: SparkSession, landing_dir: str, changes_dir: str,
                   .option("path", path)
                   .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        return writer.start()
+        return start_with_state_partitions(spark, state_partitions, writer.start)
 
     return [start(latest_review_changes(lines), changes_dir, "changes"),
             start(_quarantine(lines), quarantine_dir, "quarantine")]

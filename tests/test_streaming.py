@@ -48,18 +48,18 @@ def run_pipeline(spark, root, stop_early: bool):
         if stop_early and i == 1:
             queries = S.start_feed_ingest(spark, landing, changes, quarantine, cps,
                                           available_now=False, files_per_trigger=1,
-                                          processing_time="0 seconds")
+                                          processing_time="0 seconds", state_partitions=4)
             deadline = time.time() + 60
             while time.time() < deadline and not all(q.recentProgress for q in queries):
                 time.sleep(0.2)
             for q in queries:
                 q.stop()
         for q in S.start_feed_ingest(spark, landing, changes, quarantine, cps,
-                                     available_now=True, files_per_trigger=1):
+                                     available_now=True, files_per_trigger=1, state_partitions=4):
             q.awaitTermination()
         for name in G.AGGREGATES:
             G.start_feed_aggregate(spark, name, changes, f"{root}/{name}", cps,
-                                   available_now=True, files_per_trigger=1).awaitTermination()
+                                   available_now=True, state_partitions=4).awaitTermination()
             if stop_early and i == 1:
                 G.compact_changelog(spark, name, f"{root}/{name}")
     return changes
