@@ -65,11 +65,6 @@ def session_work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """The fixed folder of output ``name`` below the work folder; re-runs replace it."""
-    return f"{session_work_dir(spark)}/starboard/{name}"
-
-
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work folder for one run of a job."""
     return f"{session_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,16 +3,18 @@
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``book_reviews.parquet``, ``review_lines.parquet`` and
 ``review_takedowns.parquet``.  Analyses return lazy DataFrames; jobs whose
-purpose is to write (exports, the ingest, the merge) write into a fixed folder
-per output below the session's work folder (see ``starboard.config``), replace
-what a previous run wrote there, and return the written result read back.
+purpose is to write (exports, the ingest, the merge) write into a new folder
+below the session's work folder (see ``starboard.config``), so a run never
+touches what an earlier run wrote, and return the written result read back.
+The export functions themselves replace the contents of the path they are
+given, as a re-run of an export should.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starboard.config import output_dir
+from starboard.config import fresh_output_dir
 from starboard.functions.columns import WORKING_COLUMNS
 from starboard.operators.filters import (
     by_reviewer, slim_reviews, with_rating, with_year, without_ratings,
@@ -250,7 +252,7 @@ def reviews_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed: typed valid reviews and a quarantine, written in one pass."""
-    out = output_dir(spark, "feed_ingest")
+    out = fresh_output_dir(spark, "feed_ingest")
     exports.ingest_feed(read_review_lines(spark, data_dir), out)
     return exports.read_ingested_reviews(spark, out)
 
@@ -262,7 +264,7 @@ def feed_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the corpus, delete takedowns, publish a new table version."""
-    table = output_dir(spark, "merged_reviews")
+    table = fresh_output_dir(spark, "merged_reviews")
     merged = feed.merge_feed(_reviews(spark, data_dir), read_review_lines(spark, data_dir),
                              read_review_takedowns(spark, data_dir))
     return exports.publish_merged_reviews(spark, merged, table)
@@ -272,19 +274,19 @@ def reviews_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_reviewers_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ten most active reviewers as JSON Lines and read them back."""
-    out = output_dir(spark, "top_reviewers")
+    out = fresh_output_dir(spark, "top_reviewers")
     return exports.export_top_reviewers(spark, A.top_reviewers(_reviews(spark, data_dir), k=10), out)
 
 
 def book_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one summary row per book as a table, replacing the previous one."""
-    out = output_dir(spark, "book_summary")
+    out = fresh_output_dir(spark, "book_summary")
     return exports.export_book_summary(spark, A.book_summaries(_reviews(spark, data_dir)), out)
 
 
 def yearly_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one summary row per year and book as a table partitioned by year."""
-    out = output_dir(spark, "yearly_book_summary")
+    out = fresh_output_dir(spark, "yearly_book_summary")
     return exports.export_yearly_book_summary(
         spark, A.yearly_book_summaries(_reviews(spark, data_dir)), out)
 
