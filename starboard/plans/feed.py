@@ -74,6 +74,9 @@ def feed_arrival_lag(feed_lines: DataFrame) -> DataFrame:
         if high is not None:
             cond = cond & (lag_days < high)
         bucket = bucket.when(cond, F.lit(name))
-    return (valid.select(F.date_format("arrived_at", "yyyy-MM").alias("arrival_month"),
+    # The month of arrival in UTC, whatever the session time zone.
+    utc_arrival = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                     F.col("arrived_at").cast("timestamp_ntz"))
+    return (valid.select(F.date_format(utc_arrival, "yyyy-MM").alias("arrival_month"),
                          bucket.alias("lag_bucket"))
             .groupBy("arrival_month", "lag_bucket").agg(F.count(F.lit(1)).alias("reviews")))
