@@ -70,15 +70,6 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{session_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED_TO: set[str] = set()
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starboard.config import fresh_output_dir
-from starboard.functions.columns import WORKING_COLUMNS
 from starboard.operators.filters import (
     by_reviewer, slim_reviews, with_rating, with_year, without_ratings,
 )

@@ -46,11 +46,6 @@ def feed_rejections(feed_lines: DataFrame) -> DataFrame:
     return rejected_feed_lines(feed_lines)
 
 
-def feed_valid_reviews(feed_lines: DataFrame) -> DataFrame:
-    """Typed valid reviews of the feed, one per line, with their arrival columns."""
-    return valid_feed_reviews(feed_lines).withColumn("line_number", F.col("line_number").cast("bigint"))
-
-
 # Lag buckets between a review's date and the arrival of its feed file.
 LAG_BUCKETS = (("future", None, 0), ("within_7_days", 0, 7), ("within_60_days", 7, 60),
                ("older", 60, None))
