@@ -51,18 +51,21 @@ def session_work_dir(spark: SparkSession) -> str:
     checkpoint folder; on a cluster an unset value is an error, because a
     machine-local folder is not visible to other executors.
     """
-    configured = spark.sparkContext.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    configured = sc.getCheckpointDir() if sc is not None else None
     if not configured:
         configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder; jobs write outputs and state there")
     folder = tempfile.mkdtemp(prefix="starboard-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
@@ -81,7 +84,10 @@ def ship_package(spark: SparkSession) -> None:
     it or passes it with ``--py-files``; on a local master we zip the package
     once per application and add it with ``addPyFile``.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if not sc.master.startswith("local") or sc.applicationId in _SHIPPED_TO:
         return
     import zipfile
