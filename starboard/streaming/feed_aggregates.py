@@ -51,6 +51,12 @@ def _yearly_counts(changes: DataFrame) -> DataFrame:
     return tagged.groupBy("year").agg(F.sum(_change()).cast("bigint").alias("review_count"))
 
 
+def _yearly_reviewer_counts(changes: DataFrame) -> DataFrame:
+    tagged = with_year(changes.select("reviewTime", "reviewerID", "change"), (FIRST_YEAR, LAST_YEAR))
+    return tagged.groupBy("year", F.col("reviewerID").alias("reviewerId")).agg(
+        F.sum(_change()).cast("bigint").alias("users_review_number"))
+
+
 def _reviewer_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy(F.col("reviewerID").alias("reviewerId")).agg(
         F.sum(_change()).cast("bigint").alias("users_review_number"))
@@ -72,6 +78,7 @@ def _book_buckets(changes: DataFrame) -> DataFrame:
 AGGREGATES: dict[str, tuple[tuple[str, ...], Callable[[DataFrame], DataFrame]]] = {
     "yearly_review_counts": (("year",), _yearly_counts),
     "reviewer_counts": (("reviewerId",), _reviewer_counts),
+    "yearly_reviewer_counts": (("year", "reviewerId"), _yearly_reviewer_counts),
     "book_counts": (("asin",), _book_counts),
     "book_star_buckets": (("asin",), _book_buckets),
 }
@@ -150,6 +157,14 @@ def feed_top_reviewers(spark: SparkSession, table_dir: str, k: int = 10) -> Data
     return top_k(counts, "users_review_number", "reviewerId", k)
 
 
+def feed_yearly_top_reviewers(spark: SparkSession, table_dir: str, k: int = 5) -> DataFrame:
+    """Per year 1996-2018, the k reviewers with the most feed reviews, with their rank."""
+    counts = (read_changelog(spark, "yearly_reviewer_counts", table_dir)
+              .where(F.col("users_review_number") > 0)
+              .select(F.col("year").cast("int").alias("year"), "reviewerId", "users_review_number"))
+    return top_k(counts, "users_review_number", "reviewerId", k, by=["year"])
+
+
 def feed_most_reviewed_books(spark: SparkSession, table_dir: str, k: int = 10,
                              base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The k books with the most feed reviews, with product links."""

@@ -91,6 +91,9 @@ def test_stream_matches_batch_after_stop_and_restart(spark, tmp_path):
         exp_top = A.top_reviewers(latest)
         assert [tuple(r) for r in G.feed_top_reviewers(spark, f"{root}/reviewer_counts").collect()] == \
             [tuple(r) for r in exp_top.collect()]
+        exp_yearly = A.yearly_top_reviewers(latest)
+        assert sorted_rows(G.feed_yearly_top_reviewers(spark, f"{root}/yearly_reviewer_counts")) == \
+            sorted_rows(exp_yearly)
         exp_books = A.most_reviewed_books(latest)
         assert [tuple(r) for r in G.feed_most_reviewed_books(spark, f"{root}/book_counts").collect()] == \
             [tuple(r) for r in exp_books.collect()]
