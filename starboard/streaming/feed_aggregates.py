@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,10 +110,20 @@ def start_feed_aggregate(spark: SparkSession, name: str, changes_dir: str, table
     return start_with_state_partitions(spark, state_partitions, writer.start)
 
 
+def _read_log(spark: SparkSession, name: str, table_dir: str) -> DataFrame:
+    """The changelog's rows with ``batch_id``; empty, with the right columns, before any batch."""
+    try:
+        return spark.read.parquet(table_dir)
+    except AnalysisException:
+        _, build = AGGREGATES[name]
+        empty = build(spark.createDataFrame([], CHANGE_SCHEMA))
+        return empty.withColumn("batch_id", F.lit(None).cast("bigint")).limit(0)
+
+
 def _fold(spark: SparkSession, name: str, table_dir: str, through: int | None = None) -> DataFrame:
     """Each key's row from its latest batch, keeping ``batch_id``; optionally up to ``through``."""
     keys, _ = AGGREGATES[name]
-    log = spark.read.parquet(table_dir)
+    log = _read_log(spark, name, table_dir)
     value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     log = log.select(*keys, F.col("batch_id").cast("bigint").alias("batch_id"), *value_cols)
     snapshots = f"{table_dir.rstrip('/')}/{_SNAPSHOTS}"

@@ -102,3 +102,10 @@ def test_stream_matches_batch_after_stop_and_restart(spark, tmp_path):
             [tuple(r) for r in exp_polar.collect()]
         quarantined = S.read_quarantine_stream_output(spark, f"{root}/quarantine").collect()
         assert [r["reason"] for r in quarantined] == ["malformed"]
+
+
+def test_readers_before_the_first_batch_are_empty(spark, tmp_path):
+    missing = str(tmp_path / "not-yet")
+    assert G.feed_top_reviewers(spark, missing).count() == 0
+    assert G.feed_book_star_buckets(spark, missing).columns == ["asin", "five_stars", "one_stars", "other_points"]
+    assert G.feed_yearly_top_reviewers(spark, missing).count() == 0
