@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starboard.llm import byte_bpe
 from starboard.llm.line_dedup import drop_repeated_lines
+from starboard.llm.repeats import remove_repeats
 from starboard.llm.shards import assign_shards
 from starboard.llm.tables import read_table
 
@@ -34,3 +35,9 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, with at most 64 MiB of text in a shard."""
     return assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur more than once in the corpus."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
