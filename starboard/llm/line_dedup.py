@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starboard.llm.tables import written
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BLANKS = " \t\n\x0b\x0c\r"
 
@@ -61,9 +63,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     lines = (keyed.where(F.length(key) >= min_chars)
              .select("doc_id", "_digest", "_pos", F.xxhash64(key).alias("_h1"),
                      F.xxhash64(F.lit(1), key).alias("_h2")))
-    repeated = (lines.select("_h1", "_h2", "doc_id").distinct()
-                .groupBy("_h1", "_h2").agg(F.count("*").alias("_docs"), F.max("doc_id").alias("_keeper"))
-                .where(F.col("_docs") >= min_docs).drop("_docs"))
+    repeated = written(  # a table of its own, so that Spark can split the join at very common lines
+        lines.select("_h1", "_h2", "doc_id").distinct()
+        .groupBy("_h1", "_h2").agg(F.count("*").alias("_docs"), F.max("doc_id").alias("_keeper"))
+        .where(F.col("_docs") >= min_docs).drop("_docs"), "repeated-lines")
     dropped = (lines.join(repeated, ["_h1", "_h2"])
                .where(~F.col("doc_id").eqNullSafe(F.col("_keeper")))
                .groupBy(F.col("doc_id").alias("_doc"), F.col("_digest").alias("_of"))
