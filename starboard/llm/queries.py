@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.llm import byte_bpe
+from starboard.llm.decontamination import find_questions
 from starboard.llm.line_dedup import drop_repeated_lines
+from starboard.llm.line_quality import METRICS, fit_line_model, score_documents
 from starboard.llm.repeats import remove_repeats
 from starboard.llm.shards import assign_shards
 from starboard.llm.tables import read_table
@@ -41,3 +43,17 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once in the corpus."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's line statistics and whether enough of it is content."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_line_model(docs, read_table(spark, data_dir, "labels"))
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return score_documents(docs, model).select("doc_id", *first, *[c for c in METRICS if c not in first])
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, also with other numbers and names."""
+    found = find_questions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "share", "exact")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from starboard.config import ship_package
+from starboard.llm.hashing import SpanHashes, slices
 from starboard.llm.tables import written
 
 #: Anchor lengths as shares of the string length; the last makes every string its own anchor.
@@ -35,27 +36,8 @@ _ANCHOR_SHARES = (0.32, 0.8, 1.0)
 _MAX_GROUP = 2_000
 
 _SLICE_BYTES = 128 << 10
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 _HIGH_BITS = np.uint64(0xFFFFFFFF00000000)
 _LOW_BITS = np.uint64(0xFFFFFFFF)
-_MIX = np.uint64(0xFF51AFD7ED558CCD)
-
-_powers: dict[int, np.ndarray] = {}
-
-
-def _power_table(base: int, n: int) -> np.ndarray:
-    """``base**i`` modulo 2**64 for i below ``n`` at least."""
-    if len(_powers.get(base, ())) < n:
-        steps = np.full(max(n, 2 * _SLICE_BYTES), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[base]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _MIX
-    return x ^ (x >> np.uint64(29))
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -78,11 +60,8 @@ def anchored_runs(texts: list[bytes], min_bytes: int, anchor_bytes: int) -> dict
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < min_bytes:
         return {c: np.empty(0, np.int64) for c in ("text", "start", "size", "anchor", "near", "whole")}
-    up = _power_table(_BASE, len(data))
-    down = _power_table(pow(_BASE, -1, 2**64), len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * up[:len(data)], out=sums[1:])
-    grams = _mixed((sums[anchor_bytes:] - sums[:-anchor_bytes]) * down[:len(data) - anchor_bytes + 1])
+    hashes = SpanHashes.of_bytes(data)
+    grams = hashes.windows(anchor_bytes)
     keys = (grams & _HIGH_BITS) | np.arange(len(grams), dtype=np.uint64)
     anchors = (_sliding_min(keys, min_bytes - anchor_bytes + 1) & _LOW_BITS).astype(np.int64)
     # a string must end before its text does
@@ -93,11 +72,10 @@ def anchored_runs(texts: list[bytes], min_bytes: int, anchor_bytes: int) -> dict
     last = np.r_[first[1:], len(anchors)] - 1
     first, last = first[inside[first]], last[inside[first]]
     size = last - first + min_bytes
-    whole = (sums[first + size] - sums[first]) * down[first] + size.astype(np.uint64)
     begins = ends - [len(t) for t in texts]
     return {"text": text[first], "start": first - begins[text[first]], "size": size,
             "anchor": anchors[first] - first, "near": grams[anchors[first]].view(np.int64),
-            "whole": _mixed(whole).view(np.int64)}
+            "whole": hashes.of(first, first + size).view(np.int64)}
 
 
 def _runs(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
@@ -107,14 +85,9 @@ def _runs(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or b"" for t in batch.column("piece").to_pylist()]
-            total = np.cumsum([0] + [len(t) for t in texts]) // _SLICE_BYTES
-            edges = [0, *(np.flatnonzero(np.diff(total)) + 1).tolist(), len(texts)]
-            for a, b in zip(edges, edges[1:]):
-                if a == b:
-                    continue
-                runs = anchored_runs(texts[a:b], min_bytes, anchor_bytes)
-                rows = batch.slice(a, b - a).take(pa.array(runs["text"]))
+            for part in slices(batch, "piece", _SLICE_BYTES):
+                runs = anchored_runs(part.column("piece").to_pylist(), min_bytes, anchor_bytes)
+                rows = part.select(["doc_id", "digest", "at"]).take(pa.array(runs["text"]))
                 at = rows.column("at").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs["near"]), pa.array(runs["whole"]), rows.column("doc_id"),
