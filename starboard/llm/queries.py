@@ -13,6 +13,7 @@ from starboard.llm import byte_bpe
 from starboard.llm.decontamination import find_questions
 from starboard.llm.line_dedup import drop_repeated_lines
 from starboard.llm.line_quality import METRICS, fit_line_model, score_documents
+from starboard.llm.near_dedup import find_near_duplicates
 from starboard.llm.repeats import remove_repeats
 from starboard.llm.shards import assign_shards
 from starboard.llm.tables import read_table
@@ -57,3 +58,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also with other numbers and names."""
     found = find_questions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "item_id", "share", "exact")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates; the smallest id of a group is kept."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("digest")
