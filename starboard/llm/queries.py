@@ -14,6 +14,7 @@ from starboard.llm.decontamination import find_questions
 from starboard.llm.line_dedup import drop_repeated_lines
 from starboard.llm.line_quality import METRICS, fit_line_model, score_documents
 from starboard.llm.near_dedup import find_near_duplicates
+from starboard.llm.personal_data import KINDS, OTHER, find_personal_data
 from starboard.llm.repeats import remove_repeats
 from starboard.llm.shards import assign_shards
 from starboard.llm.tables import read_table
@@ -63,3 +64,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates; the smallest id of a group is kept."""
     return find_near_duplicates(read_table(spark, data_dir, "documents")).drop("digest")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts per kind and the positions of all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda e: F.concat_ws(
+        ":", e["kind"], e["start"].cast("string"), e["end"].cast("string"))), ",")
+    of = lambda kind: F.filter("entities", lambda e: e["kind"] == kind)
+    base = F.filter("entities", lambda e: e["kind"] != OTHER)
+    return found.select(
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("entities")).alias("spans"))
