@@ -33,7 +33,7 @@ from starboard.llm.tables import written
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
 
 #: Pieces in one suffix array; larger groups are cut again.
-_MAX_GROUP = 2_000
+_MAX_GROUP = 8_000
 
 _SLICE_BYTES = 128 << 10
 _HIGH_BITS = np.uint64(0xFFFFFFFF00000000)
@@ -80,7 +80,7 @@ def anchored_runs(texts: list[bytes], min_bytes: int, anchor_bytes: int) -> dict
 
 def _runs(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """The anchored runs of ``piece`` columns, with positions in the document (``at`` is the piece's)."""
-    names = ["near", "whole", "doc_id", "digest", "start", "size", "anchor"]
+    names = ["near", "whole", "doc_id", "digest", "at", "start", "size", "anchor"]
     id_type = pieces.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +91,11 @@ def _runs(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
                 at = rows.column("at").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs["near"]), pa.array(runs["whole"]), rows.column("doc_id"),
-                     rows.column("digest"), pa.array((runs["start"] + at).astype(np.int64)),
+                     rows.column("digest"), rows.column("at"), pa.array((runs["start"] + at).astype(np.int64)),
                      pa.array(runs["size"].astype(np.int32)), pa.array(runs["anchor"].astype(np.int32))], names)
 
     return pieces.select("doc_id", "digest", "at", "piece").mapInArrow(
-        cut, f"near long, whole long, doc_id {id_type}, digest int, start long, size int, anchor int")
+        cut, f"near long, whole long, doc_id {id_type}, digest int, at long, start long, size int, anchor int")
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -206,34 +206,33 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", F.hash("text").alias("digest"), F.col("text").cast("binary").alias("piece"))
     texts = texts.where(F.octet_length("piece") >= min_bytes)
-    pieces = texts.withColumn("at", F.lit(0).cast("long"))
+    source = texts.withColumn("at", F.lit(0).cast("long"))
     span = ["doc_id", "digest", "start", "size"]
     found: DataFrame | None = None
     for share in _ANCHOR_SHARES:
-        runs = written(_runs(pieces, min_bytes, round(share * min_bytes)), "runs")
-        kinds = (runs.groupBy("near").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-                 .where("n > 1").select("near", (F.col("a") != F.col("b")).alias("mixed")))
+        runs = written(_runs(source, min_bytes, round(share * min_bytes)), "runs")
+        # small tables of their own let Spark split the joins at very common strings
+        kinds = written(
+            runs.groupBy("near").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+            .where("n > 1").select("near", (F.col("a") != F.col("b")).alias("mixed")), "repeated-anchors")
         repeated = written(runs.join(kinds, "near"), "repeated-runs")
         mixed = repeated.where("mixed")
         contents = written(mixed.groupBy("near", "whole").agg(
-            F.count("*").alias("copies"), F.min(F.struct(*span, "anchor")).alias("one")), "run-contents")
+            F.count("*").alias("copies"), F.min(F.struct(*span, "at", "anchor")).alias("one")), "run-contents")
         copied = mixed.join(contents.where("copies > 1").select("near", "whole"), ["near", "whole"], "left_semi")
-        spans = repeated.where("not mixed").select(span).unionByName(copied.select(span))
+        ones = contents.select("near", "one.*").withColumnsRenamed({"doc_id": "of_id", "digest": "of", "at": "from"})
+        pieces = written(
+            source.join(ones, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of"))
+                        & (F.col("at") == F.col("from")))
+            .select("near", *span, "anchor", F.substring(
+                "piece", (F.col("start") - F.col("at")).cast("int") + 1, F.col("size")).alias("piece")), "pieces")
         crowded = contents.groupBy("near").count().where(F.col("count") > _MAX_GROUP).select("near")
-        ones = contents.select("near", "one.*")
-
-        def with_bytes(rows: DataFrame) -> DataFrame:
-            return (texts.join(rows.withColumnsRenamed({"doc_id": "of_id", "digest": "of"}),
-                               F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of")))
-                    .select("near", *span, "anchor",
-                            F.substring("piece", F.col("start").cast("int") + 1, F.col("size")).alias("piece")))
-
-        spans = spans.unionByName(_repeats_in_groups(
-            with_bytes(ones.join(crowded, "near", "left_anti")), min_bytes))
+        inside = _repeats_in_groups(pieces.join(crowded, "near", "left_anti"), min_bytes)
+        spans = (repeated.where("not mixed").select(span).unionByName(copied.select(span)).unionByName(inside))
         found = spans if found is None else found.unionByName(spans)
         if crowded.isEmpty():
             break
-        pieces = with_bytes(ones.join(crowded, "near", "left_semi")).withColumnRenamed("start", "at")
+        source = pieces.join(crowded, "near", "left_semi").select("doc_id", "digest", F.col("start").alias("at"), "piece")
     return found
 
 
