@@ -14,6 +14,7 @@ from starboard.llm.decontamination import find_questions
 from starboard.llm.line_dedup import drop_repeated_lines
 from starboard.llm.line_quality import METRICS, fit_line_model, score_documents
 from starboard.llm.near_dedup import find_near_duplicates
+from starboard.llm.page_text import extract_text
 from starboard.llm.personal_data import KINDS, OTHER, find_personal_data
 from starboard.llm.repeats import remove_repeats
 from starboard.llm.shards import assign_shards
@@ -76,3 +77,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("entities")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
