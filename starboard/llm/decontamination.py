@@ -141,5 +141,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     found = (find_questions(docs, benchmark, size, min_share)
              .select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).distinct())
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc"))
-                     & (F.xxhash64(docs["text"]) == F.col("_digest")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"])
+                     & (F.xxhash64(docs["text"]) == found["_digest"]), "left_anti")

@@ -53,9 +53,12 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
 
     A NULL or empty text is one empty line; a NULL ``doc_id`` counts as one
     document, smaller than all others; rows that share a ``doc_id`` count as
-    one document and each lose the same lines.  Other columns pass through.
+    one document and each lose the same lines.  Other columns pass through;
+    columns named like the two counts are replaced.
     """
-    base = docs.withColumn("_text", F.coalesce("text", F.lit("")))
+    base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row"),
+                       F.col("text").isNull().alias("_null"))
     keyed = base.select(
         "doc_id", F.xxhash64("_text").alias("_digest"),
         F.posexplode(F.split(ascii_lower(F.col("_text")), "\n")).alias("_pos", "_line"))
@@ -76,8 +79,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     count = F.size(F.split("_text", "\n")).cast("long")
     text = (F.when(F.col("_dropped").isNull(), F.col("_text"))
             .otherwise(F.array_join(_without(F.split("_text", "\n"), F.col("_dropped")), "\n")))
-    return joined.select(
-        *[F.when(F.col("text").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text"
-          else F.col(f"`{c}`") for c in docs.columns],
-        count.alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+    columns = [F.when(~F.col("_null"), text).alias(c) if c == "text" else F.col("_row").getField(c).alias(c)
+               for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return joined.select(*columns, count.alias("n_lines"),
+                         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -216,3 +216,11 @@ def find_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> D
     return (signed.select("doc_id", "digest", "n_shingles", "node").join(named, "node", "left")
             .select("doc_id", "digest", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose document is kept by ``find_near_duplicates``, with all their columns."""
+    found = find_near_duplicates(docs, size, percent)
+    kept = found.where("kept").select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_doc"])
+                     & F.xxhash64(docs["text"]).eqNullSafe(kept["_digest"]), "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starboard.llm import byte_bpe
 from starboard.llm.decontamination import find_questions
+from starboard.llm.licenses import find_licenses
 from starboard.llm.line_dedup import drop_repeated_lines
 from starboard.llm.line_quality import METRICS, fit_line_model, score_documents
 from starboard.llm.near_dedup import find_near_duplicates
@@ -83,3 +84,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = extract_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in a document, with its position and how much of it is there."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
