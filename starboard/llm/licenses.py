@@ -128,6 +128,11 @@ class Scanner:
                 first = max(0, tried.get(name, 0), at - len(notice))
                 pairs = align(notice, words[first:at + len(notice)])
                 if len(pairs) >= self._min * len(notice):
+                    # once the start is known, the end is not sought beyond the notice's length
+                    start = first + pairs[0][1]
+                    closer = align(notice, words[start:start + len(notice)])
+                    if len(closer) >= self._min * len(notice):
+                        first, pairs = start, closer
                     last = first + pairs[-1][1]
                     found.append((name, len(pairs) / len(notice), first + pairs[0][1], last))
                     tried[name] = last + 1
