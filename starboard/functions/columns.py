@@ -34,7 +34,7 @@ def product_url(asin: str | Column = "asin", base_url: str = DEFAULT_BASE_URL) -
 
 # The export's usual date format, 'MM d, yyyy'.  In such a text the only run of
 # four digits is the year, so the substring rule reduces to reading it.
-_USUAL_DATE = r"^[0-9]{2} [0-9]{1,2}, [0-9]{4}$"
+_USUAL_DATE = r"\A[0-9]{2} [0-9]{1,2}, [0-9]{4}\z"
 
 
 def review_years(review_time: str | Column = "reviewTime",
@@ -52,7 +52,7 @@ def review_years(review_time: str | Column = "reviewTime",
     """
     text = _col(review_time)
     every_year = F.array(*[F.when(F.instr(text, str(y)) > 0, F.lit(y)) for y in range(first, last + 1)])
-    tail = F.substring(text, -4, 4).cast("int")
+    tail = F.substring(text, -4, 4).try_cast("int")
     one_year = F.array(F.when(tail.between(first, last), tail))
     return F.when(text.rlike(_USUAL_DATE), one_year).otherwise(every_year)
 
