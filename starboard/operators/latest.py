@@ -1,8 +1,8 @@
 """Latest row per key by an ordering of columns (an upsert's winner).
 
 ``max(struct(order..., payload...))`` is an ordinary aggregate: Spark combines
-it map-side, so a key with millions of versions costs one struct per
-partition, never a sort of the whole group.
+it map-side, so a key with millions of versions costs one struct per partition.
+With text columns it is a sort aggregate: each task sorts its rows by key.
 """
 
 from __future__ import annotations

@@ -38,6 +38,7 @@ REASON_MISSING_ASIN = "missing_asin"
 
 # White space trimmed from both ends of a line: space, tab, LF, CR and FF.
 _WHITESPACE = " \t\n\r\f"
+_JSON_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -46,8 +47,23 @@ def _trimmed(value: Column) -> Column:
 
 
 def _object_fields(value: Column) -> Column:
-    """The line as ``map<string, variant>``; NULL unless it is one JSON object."""
-    return F.try_variant_get(F.try_parse_json(_trimmed(value)), "$", "map<string,variant>")
+    """The line as ``map<string, variant>``; NULL unless it is one JSON object.
+
+    Spark's parser ignores text after a JSON value.  So the line is parsed as the
+    first element of an array that ends with the line's hash: only if the line is
+    a whole value does the array have these two elements.
+    """
+    line = _trimmed(value)
+    mark = F.xxhash64(line)
+    parsed = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]"))), "$", "array<variant>")
+
+    def whole(values: Column) -> Column:
+        complete = (F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "bigint") == mark)
+        return F.when(complete, F.try_variant_get(F.get(values, F.lit(0)), "$", "map<string,variant>"))
+
+    # bound to a lambda variable, the parsed line is evaluated once
+    return F.get(F.transform(F.array(parsed), whole), F.lit(0))
 
 
 def _parsed_once(value: Column) -> Column:
@@ -73,14 +89,15 @@ def _typed(v: Column, spark_type: str) -> Column:
     t = _json_type(v)
     is_number = t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
     if spark_type == "string":
-        return F.when(t == "STRING", v.cast("string"))
+        return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
     if spark_type == "boolean":
-        return F.when(t == "BOOLEAN", v.cast("boolean"))
+        return F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
     if spark_type == "double":
-        return (F.when(is_number, v.cast("double"))
-                .when(t == "STRING", v.cast("string").try_cast("double")))
+        quoted = F.try_variant_get(v, "$", "string")
+        return (F.when(is_number, F.try_variant_get(v, "$", "double"))
+                .when((t == "STRING") & quoted.rlike(_JSON_NUMBER), quoted.try_cast("double")))
     if spark_type == "bigint":
-        as_decimal = v.cast("decimal(38,6)")
+        as_decimal = F.try_variant_get(v, "$", "decimal(38,6)")
         return F.when(is_number & (as_decimal == F.floor(as_decimal)), as_decimal.try_cast("bigint"))
     raise ValueError(f"unsupported field type {spark_type}")
 
@@ -153,7 +170,7 @@ def rejected_feed_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_number", "value", "reason"))
 
 
-def scan_review_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def scan_review_json(lines: DataFrame, value_col: str = "value", keep_others: bool = False) -> DataFrame:
     """Permissive reading of review JSON Lines, like Spark's JSON reader.
 
     Blank lines give no row; every other line gives exactly one.  A JSON
@@ -169,6 +186,10 @@ def scan_review_json(lines: DataFrame, value_col: str = "value") -> DataFrame:
     for name, spark_type in REVIEW_FIELDS:
         target = "reviewerId" if name == "reviewerID" else name
         out.append(_typed_field(fields, name, spark_type).alias(target))
+    if keep_others:
+        known = [name.lower() for name, _ in REVIEW_FIELDS]
+        others = F.map_filter(fields, lambda k, _v: ~F.lower(k).isin(known))
+        out.append(F.transform_values(others, lambda _k, v: F.to_json(v)).alias("other_fields"))
     corrupt = F.when(fields.isNull(), F.col("_line")).alias("_corrupt_record")
     return staged.select(*out, corrupt)
 
@@ -177,12 +198,13 @@ def read_reviews_json(spark: SparkSession, path: str, schema: str | None = None)
     """Read JSON Lines review files permissively.
 
     Without ``schema`` every field is read by its JSON type (see
-    ``scan_review_json``).  With a schema, Spark's JSON reader applies it in
+    ``scan_review_json``), and fields other than the review's own are kept as
+    JSON texts in the map ``other_fields``.  With a schema, Spark's JSON reader applies it in
     permissive mode, keeping malformed lines in ``_corrupt_record``; field
     names then match exactly and a quoted rating under a double type is NULL.
     """
     if schema is None:
-        return scan_review_json(spark.read.text(path))
+        return scan_review_json(spark.read.text(path), keep_others=True)
     from pyspark.sql.types import StringType, StructField, StructType
     struct = StructType.fromDDL(schema)
     if "_corrupt_record" not in struct.fieldNames():

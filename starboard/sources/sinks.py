@@ -47,6 +47,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been completed."""
+    jvm, fs, folder = _hadoop_fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Names of the fully written versions under ``table_dir``, oldest first."""
     jvm, fs, root = _hadoop_fs(spark, table_dir)

@@ -134,3 +134,41 @@ def test_cached_working_set_is_released(spark, data_root):
         assert A.total_reviews(working).first()[0] == reviews.count()
     assert not working.is_cached
     assert first == A.top_reviewers(reviews).collect()
+
+
+REST = {"reviewerID": '"R"', "asin": '"B"'}
+VALUES = {  # a JSON value, and what a rating and a date in seconds make of it
+    '"5.0"': (5.0, None), "4.5": (4.5, None), "3": (3.0, 3), "12.0": (12.0, 12), '"NaN"': (None, None),
+    '"Infinity"': (None, None), '"5.0d"': (None, None), '" 5"': (None, None), '"2019-01-05"': (None, None),
+    "1e40": (1e40, None), "true": (None, None), "null": (None, None), "[1]": (None, None), '{"a": 1}': (None, None),
+}
+
+
+def test_any_json_value_in_any_field_is_survived(spark):
+    fields = ["reviewerName", "overall", "reviewTime", "unixReviewTime", "verified", "summary", "reviewText"]
+    made = [(f, v) for f in fields for v in VALUES]
+    texts = ["{" + ", ".join(f'"{k}": {v}' for k, v in {**REST, f: v}.items()) + "}" for f, v in made]
+    lines = spark.createDataFrame([(T0, "f", i, t) for i, t in enumerate(texts)], SCHEMA)
+    got = {r["line_number"]: r for r in valid_feed_reviews(lines).collect()}
+    assert len(got) == len(made) == scan_review_json(lines).where("_corrupt_record is null").count()
+    for i, (field, value) in enumerate(made):
+        if field in ("overall", "unixReviewTime"):
+            assert got[i][field] == VALUES[value][field == "unixReviewTime"], (field, value)
+        elif field != "verified":
+            assert got[i][field] == (value.strip('"') if value.startswith('"') else None)
+
+
+@pytest.mark.parametrize("after", [" garbage", '{"a": 1}', ",", "] x", ",0] x", "}"])
+def test_text_after_the_object_is_malformed(spark, after):
+    line = '{"reviewerID": "R", "asin": "B"}'
+    lines = spark.createDataFrame([(T0, "f", 1, line + after), (T0, "f", 2, line),
+                                   (T0, "f", 3, '{"reviewerID": "R", "reviewerID": "S", "asin": "B"}')], SCHEMA)
+    # a repeated key makes a line ambiguous, so it is malformed as well
+    assert {r["line_number"]: r["reason"] for r in rejected_feed_lines(lines).collect()} == {1: "malformed", 3: "malformed"}
+
+
+def test_other_fields_are_kept(spark, tmp_path):
+    path = tmp_path / "extra.jsonl"
+    path.write_text('{"reviewerID": "u", "vote": "1,024", "style": {"format": "Paperback"}}\n')
+    assert read_reviews_json(spark, str(path)).first()["other_fields"] == {
+        "vote": '"1,024"', "style": '{"format":"Paperback"}'}
