@@ -220,21 +220,18 @@ def _popular(reviews: DataFrame, pool: int, yearly: bool, years: Years) -> DataF
 
     Each list is a top-k of at most ``pool`` rows per year (TakeOrderedAndProject,
     or a window group limit applied before the shuffle), and the two small
-    lists are joined.  The join matches all three columns, NULL-safe: for one
-    book both sides carry the same values, so the result is the same as
-    joining on the key, but both branches then need the whole aggregate and
-    Spark computes it once, reusing its shuffle instead of scanning twice.
+    lists are joined on the keys.  Both figures are taken from either side, so
+    both lists need the whole aggregate and Spark computes it once, reusing its
+    shuffle instead of scanning twice.
     The NULL asin can hold a place in either list but is never returned.
     """
     scoped, by = _scope(reviews, yearly, years, ["asin", "overall"])
     totals = rating_totals(scoped, [*by, "asin"])
     by_points = top_k(totals, "total_points", "asin", pool, by=by, rank_col=None).alias("p")
     by_count = top_k(totals, "review_numbers", "asin", pool, by=by, rank_col=None).alias("c")
-    cond = F.col("p.asin") == F.col("c.asin")
-    for c in [*by, "total_points", "review_numbers"]:
-        cond = cond & F.col(f"p.{c}").eqNullSafe(F.col(f"c.{c}"))
-    return (by_points.where(F.col("asin").isNotNull()).join(by_count, cond, "inner")
-            .select(*[F.col(f"p.{c}") for c in [*by, "asin", "total_points", "review_numbers"]]))
+    keys = [*by, "asin"]
+    either = [F.coalesce(f"p.{c}", f"c.{c}").alias(c) for c in ("total_points", "review_numbers")]
+    return by_points.where(F.col("asin").isNotNull()).join(by_count, keys).select(*keys, *either)
 
 
 def popular_books(reviews: DataFrame, pool: int = 100) -> DataFrame:
@@ -345,9 +342,9 @@ def approx_yearly_distinct_reviewers(reviews: DataFrame, years: Years = ALL_YEAR
     With ``lg_config_k=14`` (2^14 buckets) the relative standard error is
     about 0.8%, so a 4% error is five standard errors away.  Sketches are
     built map-side, merged per year and never grow with the data; repeats
-    never change a sketch.
+    never change a sketch.  Sketches skip empty strings, hence the prefix.
     """
     scoped, by = _scope(reviews.where(F.col("reviewerID").isNotNull()), True, years, ["reviewerID"])
     return scoped.groupBy(*by).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", lg_config_k))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("id:"), "reviewerID"), lg_config_k))
         .cast("double").alias("distinct_reviewers"))

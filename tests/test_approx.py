@@ -41,7 +41,7 @@ def test_heavy_hitters_with_a_hot_key_and_many_small_ones(spark):
         .when(F.col("id") % 7 == 0, F.lit(None))
         .otherwise((F.col("id") % 5000).cast("string")).alias("k")).repartition(6)
     exact = {r[0]: r[1] for r in rows.groupBy("k").count().collect()}
-    got = [tuple(r) for r in approx_top_counts(rows, "k", k=10, error=0.0005, name="est").collect()]
+    got = [tuple(r) for r in approx_top_counts(rows, "k", k=10, name="est").collect()]
     check_top(got, exact, 60000)
     assert got[0][0] == "hot"
 
