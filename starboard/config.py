@@ -23,7 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "starboard",
 
     AQE re-plans joins, splits skewed join partitions and coalesces small
     shuffle partitions at run time; streaming state lives in RocksDB, which
-    keeps per-key state (one row per reviewer-book pair) off the JVM heap;
+    keeps the per-key state of aggregates off the JVM heap;
     the session time zone is UTC (review timestamps are UTC) and the web UI
     is off.
     """
@@ -79,8 +79,7 @@ _SHIPPED_TO: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers of a local session.
 
-    Jobs with pandas functions in tasks (the heavy-hitter summary, the
-    streaming upsert) need the package on the executors.  A cluster installs
+    Operators with Python functions in tasks need the package on the executors.  A cluster installs
     it or passes it with ``--py-files``; on a local master we zip the package
     once per application and add it with ``addPyFile``.
     """

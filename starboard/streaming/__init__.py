@@ -1,8 +1,8 @@
 """Incremental processing of the review feed with Structured Streaming."""
 
 from starboard.streaming.feed_stream import (
-    FEED_LINE_SCHEMA, feed_line_stream, latest_review_changes, start_feed_ingest,
-    current_feed_reviews, read_quarantine_stream_output,
+    FEED_LINE_SCHEMA, feed_line_stream, review_changes, start_feed_ingest,
+    compact_feed_reviews, current_feed_reviews, read_quarantine_stream_output,
 )
 from starboard.streaming.feed_aggregates import (
     AGGREGATES, start_feed_aggregate, read_changelog, compact_changelog, feed_yearly_review_counts,
@@ -11,8 +11,8 @@ from starboard.streaming.feed_aggregates import (
 )
 
 __all__ = [
-    "FEED_LINE_SCHEMA", "feed_line_stream", "latest_review_changes", "start_feed_ingest",
-    "current_feed_reviews", "read_quarantine_stream_output", "AGGREGATES", "start_feed_aggregate",
+    "FEED_LINE_SCHEMA", "feed_line_stream", "review_changes", "start_feed_ingest",
+    "compact_feed_reviews", "current_feed_reviews", "read_quarantine_stream_output", "AGGREGATES", "start_feed_aggregate",
     "read_changelog", "compact_changelog", "feed_yearly_review_counts", "feed_top_reviewers", "feed_yearly_top_reviewers",
     "feed_most_reviewed_books", "feed_book_star_buckets", "feed_controversial_books",
 ]

@@ -92,10 +92,11 @@ def start_feed_aggregate(spark: SparkSession, name: str, changes_dir: str, table
                          state_partitions: int | None = None) -> StreamingQuery:
     """Start the streaming aggregate ``name`` over the change stream in ``changes_dir``.
 
-    ``state_partitions`` as for ``start_feed_ingest``.
+    ``state_partitions`` sets the number of state partitions when the query
+    first starts (default: the session's shuffle partitions).
     """
     _, build = AGGREGATES[name]
-    reader = spark.readStream.schema(CHANGE_SCHEMA)
+    reader = spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     aggregated = build(reader.parquet(changes_dir))

@@ -1,50 +1,46 @@
 """Streaming ingest of the JSON Lines feed.
 
-Files of feed lines land in a folder (any layout below it).  One streaming
-query validates and parses them exactly as the batch ingest does and keeps,
-per (reviewerID, asin), the latest valid line by (arrived_at, file_name,
-line_number).  Its output is a change stream written by Spark's file sink:
+Files of feed lines land in a folder (any layout below it).  Each micro-batch is
+validated and parsed exactly as in the batch ingest, reduced to its latest valid
+line per (reviewerID, asin) by (arrived_at, file_name, line_number), and compared
+with the latest line known before.  What changed is appended to a change log:
 
 * ``change = +1`` rows carry a pair's new latest review in full;
 * ``change = -1`` rows retract the version it replaces (pair, rating, date
   text and arrival order only).
 
 Redelivered or older lines change nothing and emit nothing, so late data is
-never dropped and never double counted: the result depends only on the set
-of lines seen, not on their order.  Downstream aggregates sum ``change``, so
-a correction moves a review from its old bucket to its new one.
-
-Exactly-once across restarts comes from Spark: the file source and the state
-store are checkpointed, and the file sink commits each batch in its metadata
-log, so a stopped job resumes from its checkpoint without loss or double
-writes.  The state holds one small row per pair (arrival order, rating, date
-text); there is no watermark, because no line may be dropped for being late.
+never dropped and never double counted: the result depends only on the set of
+lines seen, not on their order.  Downstream aggregates sum ``change``, so a
+correction moves a review from its old bucket to its new one.
+
+The change log is the only state.  A micro-batch is written to a folder of its
+own, which appears whole or not at all; a batch that is repeated after a stop
+finds its folder and writes nothing, so every change is there exactly once.
+``compact_feed_reviews`` folds the log into a table of latest reviews, from which
+later batches and readers start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starboard.config import ship_package
 from starboard.operators.latest import latest_per_key
 from starboard.sources.feed_json import REVIEW_FIELDS, parse_feed_lines
+from starboard.sources.sinks import committed_versions, is_committed, read_current_version, write_new_version
 
 FEED_LINE_SCHEMA = "arrived_at timestamp, file_name string, line_number bigint, value string"
 PAIR = ("reviewerID", "asin")
 ARRIVAL_ORDER = ("arrived_at", "file_name", "line_number")
 REVIEW_COLUMNS = ("file_name", "line_number", "arrived_at", *[n for n, _ in REVIEW_FIELDS])
-_TYPES = dict(REVIEW_FIELDS)
 CHANGE_SCHEMA = ", ".join(
-    ["change int", "file_name string", "line_number bigint", "arrived_at timestamp"]
+    ["batch bigint", "change int", "file_name string", "line_number bigint", "arrived_at timestamp"]
     + [f"{n} {t}" for n, t in REVIEW_FIELDS])
-_STATE_SCHEMA = ("arrived_at timestamp, file_name string, line_number bigint, "
-                 "overall double, reviewTime string")
-_CHANGE_COLUMNS = [c.split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
+QUARANTINE_SCHEMA = "file_name string, line_number bigint, value string, reason string"
+# What a retraction says about the version it takes back.
+_RETRACTED = (*PAIR, *ARRIVAL_ORDER, "overall", "reviewTime")
 
 
 def feed_line_stream(spark: SparkSession, landing_dir: str,
@@ -57,57 +53,43 @@ def feed_line_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def _keep_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per pair: emit +1 for a newer latest line, and -1 for the one it replaces.
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of a log; empty before the first one."""
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _known_reviews(spark: SparkSession, changes_dir: str, table_dir: str | None) -> DataFrame:
+    """Versions among which each pair's latest review is: the compacted table and later inserts."""
+    inserts = _read_log(spark, changes_dir, CHANGE_SCHEMA).where(F.col("change") == 1)
+    if table_dir is None or not committed_versions(spark, table_dir):
+        return inserts.select(*REVIEW_COLUMNS)
+    table = read_current_version(spark, table_dir)
+    through = table.agg(F.max("batch")).first()[0]
+    if through is not None:
+        inserts = inserts.where(F.col("batch") > F.lit(through))
+    return table.select(*REVIEW_COLUMNS).unionByName(inserts.select(*REVIEW_COLUMNS))
+
+
+def review_changes(latest: DataFrame, known: DataFrame) -> DataFrame:
+    """Insertions and retractions that bring ``known`` up to date with ``latest``.
 
-    The group's rows arrive in Arrow chunks; only the best row so far is
-    kept, so memory stays bounded even for a pair with very many lines.
+    ``latest`` has one row per pair.  Only the versions of its pairs are looked
+    up, and of those only the columns that a retraction needs.
     """
-    best, best_order = None, None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        top = chunk.sort_values(list(ARRIVAL_ORDER), kind="stable").iloc[-1]
-        order = (pd.Timestamp(top["arrived_at"]), top["file_name"], int(top["line_number"]))
-        if best_order is None or order > best_order:
-            best, best_order = top, order
-    if best is None:
-        return
-    previous = state.get if state.exists else None
-    if previous is not None:
-        prev_order = (pd.Timestamp(previous[0]), previous[1], int(previous[2]))
-        if prev_order >= best_order:
-            return
-    out = []
-    if previous is not None:
-        retract = {c: None for c in _CHANGE_COLUMNS}
-        retract.update(change=-1, arrived_at=previous[0], file_name=previous[1],
-                       line_number=previous[2], overall=previous[3], reviewTime=previous[4],
-                       reviewerID=key[0], asin=key[1])
-        out.append(retract)
-    insert = {c: best.get(c) for c in _CHANGE_COLUMNS if c != "change"}
-    insert["change"] = 1
-    out.append(insert)
-    overall = best["overall"]
-    state.update((best["arrived_at"], best["file_name"], int(best["line_number"]),
-                  None if pd.isna(overall) else float(overall), best["reviewTime"]))
-    yield pd.DataFrame(out, columns=_CHANGE_COLUMNS)
-
-
-def latest_review_changes(lines: DataFrame) -> DataFrame:
-    """The change stream of latest reviews per (reviewerID, asin) over streaming feed lines."""
-    ship_package(lines.sparkSession)
-    parsed = parse_feed_lines(lines)
-    valid = (parsed.where(~F.col("is_blank") & F.col("reason").isNull())
-             .select(*REVIEW_COLUMNS))
-    return valid.groupBy(*PAIR).applyInPandasWithState(
-        _keep_latest, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def _quarantine(lines: DataFrame) -> DataFrame:
-    parsed = parse_feed_lines(lines)
-    return (parsed.where(~F.col("is_blank") & F.col("reason").isNotNull())
-            .select("file_name", "line_number", "value", "reason"))
+    pairs = latest.select(*PAIR)
+    before = latest_per_key(known.select(*_RETRACTED).join(pairs, list(PAIR), "left_semi"), PAIR, ARRIVAL_ORDER)
+    before = before.select(*PAIR, F.struct(*_RETRACTED).alias("_before"))
+    joined = latest.join(before, list(PAIR), "left")
+    order = F.struct(*ARRIVAL_ORDER)
+    newer = F.col("_before").isNull() | (order > F.struct(*[F.col(f"_before.{c}") for c in ARRIVAL_ORDER]))
+    changes = F.when(F.col("_before").isNull(), F.array(F.lit(1))).otherwise(F.array(F.lit(-1), F.lit(1)))
+    signed = joined.where(newer).withColumn("change", F.explode(changes))
+    old = {c: F.col(f"_before.{c}") for c in _RETRACTED}
+    return signed.select("change", *[F.when(F.col("change") == 1, F.col(c)).otherwise(old.get(c, F.lit(None))).alias(c)
+                                     for c in REVIEW_COLUMNS])
 
 
 def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
@@ -131,41 +113,53 @@ def start_with_state_partitions(spark: SparkSession, state_partitions: int | Non
 
 def start_feed_ingest(spark: SparkSession, landing_dir: str, changes_dir: str,
                       quarantine_dir: str, checkpoint_dir: str, available_now: bool = True,
-                      files_per_trigger: int | None = None,
-                      processing_time: str = "1 minute",
-                      state_partitions: int | None = None) -> list[StreamingQuery]:
-    """Start the ingest: the change stream of latest reviews, and the quarantine.
-
-    With ``available_now`` each query processes what has landed and stops;
-    otherwise it runs continuously on a ``processing_time`` trigger.  Both
-    resume from ``checkpoint_dir`` after a stop.  ``state_partitions`` sets
-    the number of state partitions when the ingest first starts (default: the
-    session's shuffle partitions); later restarts keep the checkpoint's.
+                      files_per_trigger: int | None = None, processing_time: str = "1 minute",
+                      table_dir: str | None = None) -> StreamingQuery:
+    """Start the ingest into the change log and the quarantine.
+
+    With ``available_now`` it processes what has landed and stops; otherwise it
+    runs continuously on a ``processing_time`` trigger.  It resumes from
+    ``checkpoint_dir`` after a stop.  ``table_dir`` is the table that
+    ``compact_feed_reviews`` writes, if any.
     """
-    lines = feed_line_stream(spark, landing_dir, files_per_trigger)
-
-    def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("path", path)
-                  .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        return start_with_state_partitions(spark, state_partitions, writer.start)
-
-    return [start(latest_review_changes(lines), changes_dir, "changes"),
-            start(_quarantine(lines), quarantine_dir, "quarantine")]
-
-
-def current_feed_reviews(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """The ingest's result table: one row per pair, its latest valid line.
-
-    Folds the committed change stream: each +1 row is a pair's newer latest
-    version, so the greatest arrival order per pair is the current one.
+    def ingest(lines: DataFrame, batch_id: int) -> None:
+        changes, quarantine = (f"{d.rstrip('/')}/batch-{batch_id:012d}" for d in (changes_dir, quarantine_dir))
+        session = lines.sparkSession
+        parsed = parse_feed_lines(lines).where(~F.col("is_blank")).persist()
+        try:
+            if not is_committed(session, quarantine):
+                (parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "value", "reason")
+                 .write.mode("overwrite").parquet(quarantine))
+            if not is_committed(session, changes):
+                latest = latest_per_key(parsed.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS), PAIR, ARRIVAL_ORDER)
+                (review_changes(latest, _known_reviews(session, changes_dir, table_dir))
+                 .select(F.lit(batch_id).cast("bigint").alias("batch"), "*").write.mode("overwrite").parquet(changes))
+        finally:
+            parsed.unpersist()
+
+    writer = (feed_line_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(ingest)
+              .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/ingest"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def current_feed_reviews(spark: SparkSession, changes_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The ingest's result: one row per pair, its latest valid line."""
+    return latest_per_key(_known_reviews(spark, changes_dir, table_dir), PAIR, ARRIVAL_ORDER)
+
+
+def compact_feed_reviews(spark: SparkSession, changes_dir: str, table_dir: str) -> DataFrame:
+    """Write the latest reviews as the next version of the table at ``table_dir`` and return it.
+
+    The table says which batches it covers; safe while the ingest runs.
     """
-    inserts = spark.read.schema(CHANGE_SCHEMA).parquet(changes_dir).where(F.col("change") == 1)
-    return latest_per_key(inserts.select(*REVIEW_COLUMNS), PAIR, ARRIVAL_ORDER)
+    through = _read_log(spark, changes_dir, CHANGE_SCHEMA).agg(F.max("batch")).first()[0]
+    latest = current_feed_reviews(spark, changes_dir, table_dir)
+    # rows of a batch that ends meanwhile may be in the table already; reading them again changes nothing
+    write_new_version(latest.withColumn("batch", F.lit(through).cast("bigint")), table_dir)
+    return read_current_version(spark, table_dir).select(*REVIEW_COLUMNS)
 
 
 def read_quarantine_stream_output(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """Quarantined lines written by the streaming ingest."""
-    return spark.read.schema("file_name string, line_number bigint, value string, reason string") \
-        .parquet(quarantine_dir)
+    return _read_log(spark, quarantine_dir, QUARANTINE_SCHEMA)

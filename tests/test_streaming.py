@@ -43,20 +43,20 @@ WAVES = [
 def run_pipeline(spark, root, stop_early: bool):
     landing, changes, quarantine, cps = (f"{root}/landing", f"{root}/changes",
                                          f"{root}/quarantine", f"{root}/cp")
+    table = f"{root}/reviews"
     for i, wave in enumerate(WAVES):
         spark.createDataFrame(wave, SCHEMA).repartition(2).write.parquet(f"{landing}/wave-{i}")
         if stop_early and i == 1:
-            queries = S.start_feed_ingest(spark, landing, changes, quarantine, cps,
-                                          available_now=False, files_per_trigger=1,
-                                          processing_time="0 seconds", state_partitions=4)
+            query = S.start_feed_ingest(spark, landing, changes, quarantine, cps,
+                                        available_now=False, files_per_trigger=1,
+                                        processing_time="0 seconds", table_dir=table)
             deadline = time.time() + 60
-            while time.time() < deadline and not all(q.recentProgress for q in queries):
+            while time.time() < deadline and not query.recentProgress:
                 time.sleep(0.2)
-            for q in queries:
-                q.stop()
-        for q in S.start_feed_ingest(spark, landing, changes, quarantine, cps,
-                                     available_now=True, files_per_trigger=1, state_partitions=4):
-            q.awaitTermination()
+            query.stop()
+            S.compact_feed_reviews(spark, changes, table)
+        S.start_feed_ingest(spark, landing, changes, quarantine, cps, files_per_trigger=1,
+                            table_dir=table).awaitTermination()
         for name in G.AGGREGATES:
             G.start_feed_aggregate(spark, name, changes, f"{root}/{name}", cps,
                                    available_now=True, state_partitions=4).awaitTermination()
@@ -79,7 +79,7 @@ def test_stream_matches_batch_after_stop_and_restart(spark, tmp_path):
         root = str(tmp_path / f"run-{stop_early}")
         changes = run_pipeline(spark, root, stop_early)
         latest = expected_latest(spark)
-        got = S.current_feed_reviews(spark, changes)
+        got = S.current_feed_reviews(spark, changes, f"{root}/reviews")
         assert sorted_rows(got) == sorted_rows(latest.select(*got.columns))
 
         exp_buckets = A.book_star_buckets(latest)
@@ -109,3 +109,15 @@ def test_readers_before_the_first_batch_are_empty(spark, tmp_path):
     assert G.feed_top_reviewers(spark, missing).count() == 0
     assert G.feed_book_star_buckets(spark, missing).columns == ["asin", "five_stars", "one_stars", "other_points"]
     assert G.feed_yearly_top_reviewers(spark, missing).count() == 0
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    """A stop after the write and before the commit makes Spark run the batch again."""
+    landing, changes, quarantine = (str(tmp_path / n) for n in ("landing", "changes", "quarantine"))
+    for i, wave in enumerate(WAVES[:2]):
+        spark.createDataFrame(wave, SCHEMA).write.parquet(f"{landing}/wave-{i}")
+    counts = []
+    for attempt in range(2):  # a new checkpoint starts again at batch 0
+        S.start_feed_ingest(spark, landing, changes, quarantine, str(tmp_path / f"cp-{attempt}")).awaitTermination()
+        counts.append(spark.read.option("recursiveFileLookup", "true").parquet(changes).count())
+    assert counts[0] == counts[1] > 0
