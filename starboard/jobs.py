@@ -3,11 +3,9 @@
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``book_reviews.parquet``, ``review_lines.parquet`` and
 ``review_takedowns.parquet``.  Analyses return lazy DataFrames; jobs whose
-purpose is to write (exports, the ingest, the merge) write into a new folder
-below the session's work folder (see ``starboard.config``), so a run never
-touches what an earlier run wrote, and return the written result read back.
-The export functions themselves replace the contents of the path they are
-given, as a re-run of an export should.
+purpose is to write (exports, the ingest, the merge) return the written result
+read back.  They write to ``path``, whose contents a re-run replaces, or to a new
+folder below the session's work folder (see ``starboard.config``).
 """
 
 from __future__ import annotations
@@ -15,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starboard.config import fresh_output_dir
+from starboard.functions.columns import DEFAULT_BASE_URL
 from starboard.operators.filters import (
     by_reviewer, slim_reviews, with_rating, with_year, without_ratings,
 )
 from starboard.operators.heavy_hitters import approx_top_counts
 from starboard.plans import analyses as A
 from starboard.plans import audits, exports, feed, moderation
-from starboard.sources.feed_json import scan_review_json
+from starboard.plans.analyses import ALL_YEARS, Years
+from starboard.sources.feed_json import scan_review_json, valid_feed_reviews
 from starboard.sources.tables import read_book_reviews, read_review_lines, read_review_takedowns
 
 
@@ -36,9 +36,9 @@ def total_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.total_reviews(_reviews(spark, data_dir))
 
 
-def top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_reviewers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten reviewers with the most reviews."""
-    return A.top_reviewers(_reviews(spark, data_dir), k=10)
+    return A.top_reviewers(_reviews(spark, data_dir), k=k)
 
 
 def top_reviewer_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,39 +46,39 @@ def top_reviewer_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_reviewer_name(_reviews(spark, data_dir))
 
 
-def top_reviewers_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_reviewers_with_names(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten most active reviewers with a display name each."""
-    return A.top_reviewers_with_names(_reviews(spark, data_dir), k=10)
+    return A.top_reviewers_with_names(_reviews(spark, data_dir), k=k)
 
 
-def most_reviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_reviewed_books(spark: SparkSession, data_dir: str, k: int = 10, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The ten most reviewed books with product links."""
-    return A.most_reviewed_books(_reviews(spark, data_dir), k=10)
+    return A.most_reviewed_books(_reviews(spark, data_dir), k=k, base_url=base_url)
 
 
-def most_five_star_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_five_star_books(spark: SparkSession, data_dir: str, k: int = 10, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The ten books with the most five-star ratings."""
-    return A.most_five_star_books(_reviews(spark, data_dir), k=10)
+    return A.most_five_star_books(_reviews(spark, data_dir), k=k, base_url=base_url)
 
 
-def most_one_star_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_one_star_books(spark: SparkSession, data_dir: str, k: int = 10, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The ten books with the most one-star ratings."""
-    return A.most_one_star_books(_reviews(spark, data_dir), k=10)
+    return A.most_one_star_books(_reviews(spark, data_dir), k=k, base_url=base_url)
 
 
-def top_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated_books(spark: SparkSession, data_dir: str, k: int = 10, pool: int = 100, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Best mean rating among the books popular by stars and by count."""
-    return A.top_rated_books(_reviews(spark, data_dir), k=10, pool=100)
+    return A.top_rated_books(_reviews(spark, data_dir), k=k, pool=pool, base_url=base_url)
 
 
-def controversial_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def controversial_books(spark: SparkSession, data_dir: str, k: int = 10, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The ten most polarised books."""
-    return A.controversial_books(_reviews(spark, data_dir), k=10)
+    return A.controversial_books(_reviews(spark, data_dir), k=k, base_url=base_url)
 
 
-def popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_books(spark: SparkSession, data_dir: str, pool: int = 100) -> DataFrame:
     """Books in both top-100 lists (stars and count)."""
-    return A.popular_books(_reviews(spark, data_dir), pool=100)
+    return A.popular_books(_reviews(spark, data_dir), pool=pool)
 
 
 # ---------------------------------------------------------------- full aggregates
@@ -103,71 +103,77 @@ def book_star_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.book_star_buckets(_reviews(spark, data_dir))
 
 
-def book_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_urls(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Product link of every reviewed book."""
-    return A.book_urls(_reviews(spark, data_dir))
+    return A.book_urls(_reviews(spark, data_dir), base_url)
 
 
 # ---------------------------------------------------------------- yearly analyses
 
-def yearly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_review_counts(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Reviews per year 1996-2018, zero for empty years."""
-    return A.yearly_review_counts(_reviews(spark, data_dir))
+    return A.yearly_review_counts(_reviews(spark, data_dir), years=years)
 
 
-def yearly_top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_top_reviewers(spark: SparkSession, data_dir: str, k: int = 5, years: Years = ALL_YEARS) -> DataFrame:
     """Top five reviewers of each year."""
-    return A.yearly_top_reviewers(_reviews(spark, data_dir), k=5)
+    return A.yearly_top_reviewers(_reviews(spark, data_dir), k=k, years=years)
 
 
-def yearly_most_reviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_most_reviewed_books(spark: SparkSession, data_dir: str, k: int = 5, years: Years = ALL_YEARS,
+                               base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Top five books of each year by review count."""
-    return A.yearly_most_reviewed_books(_reviews(spark, data_dir), k=5)
+    return A.yearly_most_reviewed_books(_reviews(spark, data_dir), k=k, years=years, base_url=base_url)
 
 
-def yearly_most_five_star_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_most_five_star_books(spark: SparkSession, data_dir: str, k: int = 5, years: Years = ALL_YEARS,
+                                base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Top five books of each year by five-star ratings."""
-    return A.yearly_most_five_star_books(_reviews(spark, data_dir), k=5)
+    return A.yearly_most_five_star_books(_reviews(spark, data_dir), k=k, years=years, base_url=base_url)
 
 
-def yearly_most_one_star_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_most_one_star_books(spark: SparkSession, data_dir: str, k: int = 5, years: Years = ALL_YEARS,
+                               base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Top five books of each year by one-star ratings."""
-    return A.yearly_most_one_star_books(_reviews(spark, data_dir), k=5)
+    return A.yearly_most_one_star_books(_reviews(spark, data_dir), k=k, years=years, base_url=base_url)
 
 
-def yearly_top_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_top_rated_books(spark: SparkSession, data_dir: str, k: int = 5, pool: int = 100, years: Years = ALL_YEARS,
+                           base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Per year, best mean rating among that year's popular books."""
-    return A.yearly_top_rated_books(_reviews(spark, data_dir), k=5, pool=100)
+    return A.yearly_top_rated_books(_reviews(spark, data_dir), k=k, pool=pool, years=years,
+                                    base_url=base_url)
 
 
-def yearly_controversial_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_controversial_books(spark: SparkSession, data_dir: str, k: int = 5, years: Years = ALL_YEARS,
+                               base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Per year, the five most polarised books."""
-    return A.yearly_controversial_books(_reviews(spark, data_dir), k=5)
+    return A.yearly_controversial_books(_reviews(spark, data_dir), k=k, years=years, base_url=base_url)
 
 
-def yearly_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_popular_books(spark: SparkSession, data_dir: str, pool: int = 100, years: Years = ALL_YEARS) -> DataFrame:
     """Per year, books in both of that year's top-100 lists."""
-    return A.yearly_popular_books(_reviews(spark, data_dir), pool=100)
+    return A.yearly_popular_books(_reviews(spark, data_dir), pool=pool, years=years)
 
 
-def yearly_reviewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_reviewer_counts(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Reviews per reviewer and year."""
-    return A.yearly_reviewer_counts(_reviews(spark, data_dir))
+    return A.yearly_reviewer_counts(_reviews(spark, data_dir), years=years)
 
 
-def yearly_book_star_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_book_star_buckets(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Star buckets per book and year."""
-    return A.yearly_book_star_buckets(_reviews(spark, data_dir))
+    return A.yearly_book_star_buckets(_reviews(spark, data_dir), years=years)
 
 
-def yearly_verified_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_verified_share(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Share of verified-purchase reviews per year."""
-    return A.yearly_verified_share(_reviews(spark, data_dir))
+    return A.yearly_verified_share(_reviews(spark, data_dir), years=years)
 
 
-def yearly_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_rating_histogram(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Reviews per rating value and year."""
-    return A.yearly_rating_histogram(_reviews(spark, data_dir))
+    return A.yearly_rating_histogram(_reviews(spark, data_dir), years=years)
 
 
 # ---------------------------------------------------------------- row selections
@@ -177,9 +183,9 @@ def reviews_slim(spark: SparkSession, data_dir: str) -> DataFrame:
     return slim_reviews(_reviews(spark, data_dir))
 
 
-def reviews_with_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_with_rating(spark: SparkSession, data_dir: str, stars: float = 5.0) -> DataFrame:
     """Working-set rows rated exactly five stars."""
-    return with_rating(slim_reviews(_reviews(spark, data_dir)), 5.0)
+    return with_rating(slim_reviews(_reviews(spark, data_dir)), stars)
 
 
 def reviews_other_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,25 +193,27 @@ def reviews_other_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_ratings(slim_reviews(_reviews(spark, data_dir)), (1.0, 5.0))
 
 
-def reviews_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_in_year(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Working-set rows tagged with every year 1996-2018 their date text contains."""
-    return with_year(slim_reviews(_reviews(spark, data_dir)))
+    return with_year(slim_reviews(_reviews(spark, data_dir)), years)
 
 
-def reviews_by_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Working-set rows of one reviewer: the most active non-NULL reviewer."""
+def reviews_by_reviewer(spark: SparkSession, data_dir: str, reviewer_id: str | None = None) -> DataFrame:
+    """Working-set rows of one reviewer: the given one, or the most active non-NULL reviewer."""
     reviews = _reviews(spark, data_dir)
-    first = A.top_reviewers(reviews.where(F.col("reviewerID").isNotNull()), k=1).first()
-    if first is None:
-        return slim_reviews(reviews).limit(0)
-    return by_reviewer(slim_reviews(reviews), first["reviewerId"])
+    if reviewer_id is not None:
+        return by_reviewer(slim_reviews(reviews), reviewer_id)
+    first = (A.top_reviewers(reviews.where(F.col("reviewerID").isNotNull()), k=1)
+             .select(F.col("reviewerId").alias("reviewerID")))
+    slim = slim_reviews(reviews)
+    return slim.join(F.broadcast(first), "reviewerID", "left_semi").select(*slim.columns)  # one row is broadcast
 
 
 # ---------------------------------------------------------------- audits
 
-def review_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_year_audit(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Date texts in no year of 1996-2018 or in several."""
-    return audits.review_year_audit(_reviews(spark, data_dir))
+    return audits.review_year_audit(_reviews(spark, data_dir), years=years)
 
 
 def duplicate_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +221,11 @@ def duplicate_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_review_rows(_reviews(spark, data_dir))
 
 
+def reviewer_book_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer-book pairs reviewed more than once, with their ratings in date order."""
+    return audits.reviewer_book_repeats(_reviews(spark, data_dir))
+
+
 def reviewer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers seen under several display names."""
     return audits.reviewer_name_variants(_reviews(spark, data_dir))
@@ -249,9 +262,9 @@ def reviews_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_review_json(read_review_lines(spark, data_dir))
 
 
-def reviews_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_json_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Ingest the feed: typed valid reviews and a quarantine, written in one pass."""
-    out = fresh_output_dir(spark, "feed_ingest")
+    out = path or fresh_output_dir(spark, "feed_ingest")
     exports.ingest_feed(read_review_lines(spark, data_dir), out)
     return exports.read_ingested_reviews(spark, out)
 
@@ -261,52 +274,55 @@ def feed_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_rejections(read_review_lines(spark, data_dir))
 
 
-def reviews_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed into the corpus, delete takedowns, publish a new table version."""
-    table = fresh_output_dir(spark, "merged_reviews")
-    merged = feed.merge_feed(_reviews(spark, data_dir), read_review_lines(spark, data_dir),
-                             read_review_takedowns(spark, data_dir))
-    return exports.publish_merged_reviews(spark, merged, table)
+def reviews_merge_feed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Upsert the feed into the corpus, delete takedowns, publish a new table version.
+
+    The feed is parsed once, into a table of its latest reviews.
+    """
+    work = fresh_output_dir(spark, "latest_feed_reviews")
+    latest = feed.latest_feed_reviews(valid_feed_reviews(read_review_lines(spark, data_dir)))
+    latest.write.parquet(work)
+    merged = feed.merge_reviews(_reviews(spark, data_dir), spark.read.schema(latest.schema).parquet(work),
+                                read_review_takedowns(spark, data_dir))
+    return exports.publish_merged_reviews(spark, merged, path or fresh_output_dir(spark, "merged_reviews"))
 
 
 # ---------------------------------------------------------------- exports
 
-def top_reviewers_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_reviewers_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Save the ten most active reviewers as JSON Lines and read them back."""
-    out = fresh_output_dir(spark, "top_reviewers")
+    out = path or fresh_output_dir(spark, "top_reviewers")
     return exports.export_top_reviewers(spark, A.top_reviewers(_reviews(spark, data_dir), k=10), out)
 
 
-def book_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_summary_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write one summary row per book as a table, replacing the previous one."""
-    out = fresh_output_dir(spark, "book_summary")
+    out = path or fresh_output_dir(spark, "book_summary")
     return exports.export_book_summary(spark, A.book_summaries(_reviews(spark, data_dir)), out)
 
 
-def yearly_book_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_book_summary(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write one summary row per year and book as a table partitioned by year."""
-    out = fresh_output_dir(spark, "yearly_book_summary")
+    out = path or fresh_output_dir(spark, "yearly_book_summary")
     return exports.export_yearly_book_summary(
         spark, A.yearly_book_summaries(_reviews(spark, data_dir)), out)
 
 
 # ---------------------------------------------------------------- approximate
 
-def approx_yearly_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_yearly_distinct_reviewers(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Estimated distinct reviewers per year (within 4%)."""
-    return A.approx_yearly_distinct_reviewers(_reviews(spark, data_dir))
+    return A.approx_yearly_distinct_reviewers(_reviews(spark, data_dir), years=years)
 
 
-def approx_top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_reviewers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Approximate top ten reviewers, each estimate within 0.1% of the row count."""
-    return approx_top_counts(_reviews(spark, data_dir), "reviewerID", k=10, error=0.0005,
-                             out_key="reviewerId", name="est_reviews")
+    return approx_top_counts(_reviews(spark, data_dir), "reviewerID", k=k, out_key="reviewerId")
 
 
-def approx_most_reviewed_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_most_reviewed_books(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Approximate top ten books, each estimate within 0.1% of the row count."""
-    return approx_top_counts(_reviews(spark, data_dir), "asin", k=10, error=0.0005,
-                             name="est_reviews")
+    return approx_top_counts(_reviews(spark, data_dir), "asin", k=k)
 
 
 JOBS = {

@@ -30,26 +30,28 @@ def duplicate_review_rows(reviews: DataFrame) -> DataFrame:
     """Rows occurring more than once, with copies, their number of occurrences.
 
     Rows are equal when every column is equal, NULL equal to NULL and nested
-    fields compared one by one.  Exact, in two phases so that whole rows
-    (review text included) are not all shuffled:
+    fields compared one by one.  The rows are grouped once, by the returned
+    columns and a 256-bit digest of all others, so review texts are never shuffled.
+    """
+    shown = ["reviewerID", "asin", "reviewTime", "overall", "summary"]
+    others = F.struct(*[c for c in reviews.columns if c not in shown])
+    digest = F.sha2(F.to_json(others, {"ignoreNullFields": "false"}), 256)
+    return (reviews.select(*shown, digest.alias("_digest")).groupBy(*shown, "_digest")
+            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select(*shown, "copies"))
+
 
-    1. a 64-bit fingerprint of every row is counted, a shuffle of a few bytes
-       per distinct fingerprint and partition;
-    2. only rows whose fingerprint occurs twice or more are kept (a semi join
-       that AQE broadcasts when the candidates are few) and grouped on every
-       column.
+def reviewer_book_repeats(reviews: DataFrame) -> DataFrame:
+    """Reviewer-book pairs with two or more rows: their number and ratings in date order.
 
-    Copies of a row always share its fingerprint, so no duplicate is missed;
-    rows that merely share a fingerprint fall apart in the final grouping.
+    Unrated reviews appear as NULL; undated ones come last, and within a date
+    lower ratings come first.  Rows without a reviewer or book belong to no pair.
     """
-    cols = reviews.columns
-    fingerprinted = reviews.select("*", F.xxhash64(*cols).alias("_fp"))
-    candidates = (fingerprinted.groupBy("_fp").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select("_fp"))
-    repeated = fingerprinted.join(candidates, "_fp", "left_semi")
-    grouped = repeated.groupBy("_fp", *cols).agg(F.count(F.lit(1)).alias("copies"))
-    return (grouped.where(F.col("copies") > 1)
-            .select("reviewerID", "asin", "reviewTime", "overall", "summary", "copies"))
+    review = F.struct(F.col("unixReviewTime").isNull(), "unixReviewTime", F.col("overall").isNull(), "overall")
+    pairs = (reviews.where(F.col("reviewerID").isNotNull() & F.col("asin").isNotNull())
+             .groupBy(F.col("reviewerID").alias("reviewerId"), "asin")
+             .agg(F.count(F.lit(1)).alias("review_count"), F.array_sort(F.collect_list(review)).alias("reviews")))
+    return (pairs.where(F.col("review_count") > 1)
+            .select("reviewerId", "asin", "review_count", F.col("reviews.overall").alias("ratings")))
 
 
 def reviewer_name_variants(reviews: DataFrame) -> DataFrame:

@@ -34,14 +34,17 @@ def export_top_reviewers(spark: SparkSession, leaderboard: DataFrame, path: str)
 def export_book_summary(spark: SparkSession, summary: DataFrame, path: str) -> DataFrame:
     """Write the per-book summary as a Parquet table replacing the previous one."""
     overwrite_table(summary.select(*BOOK_SUMMARY_COLUMNS), path)
-    return spark.read.parquet(path).select(*BOOK_SUMMARY_COLUMNS)
+    return spark.read.schema(summary.select(*BOOK_SUMMARY_COLUMNS).schema).parquet(path)
 
 
 def export_yearly_book_summary(spark: SparkSession, summary: DataFrame, path: str) -> DataFrame:
-    """Write the per-year, per-book summary as a table partitioned by year."""
-    overwrite_table(summary, path, partition_by=["year"])
-    return spark.read.parquet(path).select(
-        F.col("year").cast("int").alias("year"), *[c for c in summary.columns if c != "year"])
+    """Write the per-year, per-book summary as a table partitioned by year.
+
+    The rows of a year are brought together first (and a large year split), so
+    the number of files follows the data and not the shuffle partitions.
+    """
+    overwrite_table(summary.hint("rebalance", "year"), path, partition_by=["year"])
+    return spark.read.schema(summary.schema).parquet(path).select(*summary.columns)
 
 
 def ingest_feed(lines: DataFrame, path: str) -> None:
@@ -61,14 +64,21 @@ def ingest_feed(lines: DataFrame, path: str) -> None:
     overwrite_table(rows, path, partition_by=["outcome"])
 
 
+def _ingested(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """Rows of one outcome; with a schema given, a feed without any lines reads as empty."""
+    schema = ", ".join(["file_name string", "line_number bigint", "arrived_at timestamp",
+                        *[f"{n} {t}" for n, t in REVIEW_FIELDS], "value string", "reason string", "outcome string"])
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome)
+
+
 def read_ingested_reviews(spark: SparkSession, path: str) -> DataFrame:
     """The typed valid reviews of an ingested feed."""
-    return spark.read.parquet(path).where(F.col("outcome") == "valid").select(*INGESTED_COLUMNS)
+    return _ingested(spark, path, "valid").select(*INGESTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines of an ingested feed."""
-    return spark.read.parquet(path).where(F.col("outcome") == "rejected").select(*QUARANTINE_COLUMNS)
+    return _ingested(spark, path, "rejected").select(*QUARANTINE_COLUMNS)
 
 
 def publish_merged_reviews(spark: SparkSession, merged: DataFrame, table_dir: str) -> DataFrame:

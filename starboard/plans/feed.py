@@ -34,7 +34,15 @@ def merge_feed(corpus: DataFrame, feed_lines: DataFrame, takedowns: DataFrame) -
     Running the merge on its own output with the same inputs returns the
     same rows.
     """
-    latest = latest_feed_reviews(valid_feed_reviews(feed_lines)).select(*MERGED_COLUMNS)
+    return merge_reviews(corpus, latest_feed_reviews(valid_feed_reviews(feed_lines)), takedowns)
+
+
+def merge_reviews(corpus: DataFrame, latest: DataFrame, takedowns: DataFrame) -> DataFrame:
+    """``merge_feed`` for feed reviews that are parsed already, one per pair.
+
+    ``latest`` is read twice; pass a written table to parse the feed only once.
+    """
+    latest = latest.select(*MERGED_COLUMNS)
     removed = latest.select(*PAIR).unionByName(takedowns.select(*PAIR))
     kept = without_pairs(corpus.select(*MERGED_COLUMNS), removed, PAIR)
     upserts = without_pairs(latest, takedowns, PAIR)

@@ -55,3 +55,20 @@ def test_yearly_top_k_limits_before_the_shuffle(spark, folder, name):
 def test_five_star_filter_reaches_the_scan(spark, folder):
     text = plan(jobs.most_five_star_books(spark, folder))
     assert "PushedFilters: [IsNotNull(overall), EqualTo(overall,5.0)]" in text
+
+
+def test_popular_books_join_on_keys_over_one_scan(spark, folder):
+    for name in ("popular_books", "yearly_popular_books"):
+        text = plan(getattr(jobs, name)(spark, folder))
+        join = next(line for line in text.splitlines() if "Join" in line)
+        assert "total_points" not in join and "review_numbers" not in join
+
+
+def test_duplicate_rows_shuffle_no_review_texts(spark, folder):
+    exchange = plan(jobs.duplicate_review_rows(spark, folder)).split("Exchange", 1)[0]
+    assert "reviewText" not in exchange
+    assert plan(jobs.duplicate_review_rows(spark, folder)).count("FileScan") == 1
+
+
+def test_approximate_counts_stay_in_spark(spark, folder):
+    assert "Python" not in plan(jobs.approx_top_reviewers(spark, folder))
