@@ -19,8 +19,9 @@ from starboard.operators.filters import (
 )
 from starboard.operators.heavy_hitters import approx_top_counts
 from starboard.plans import analyses as A
-from starboard.plans import audits, exports, feed, moderation
+from starboard.plans import audits, exports, fair_ratings, feed, moderation, report
 from starboard.plans.analyses import ALL_YEARS, Years
+from starboard.sources import feed_json
 from starboard.sources.feed_json import scan_review_json, valid_feed_reviews
 from starboard.sources.tables import read_book_reviews, read_review_lines, read_review_takedowns
 
@@ -81,6 +82,21 @@ def popular_books(spark: SparkSession, data_dir: str, pool: int = 100) -> DataFr
     return A.popular_books(_reviews(spark, data_dir), pool=pool)
 
 
+def popular_books_also_reviewed(spark: SparkSession, data_dir: str, k: int = 5, pool: int = 100) -> DataFrame:
+    """For each popular book, the books that most of its reviewers also reviewed."""
+    return A.popular_books_also_reviewed(_reviews(spark, data_dir), k=k, pool=pool)
+
+
+def adjusted_book_ratings(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:
+    """Mean rating per book, corrected for how lenient or harsh its reviewers are."""
+    return fair_ratings.adjusted_book_ratings(_reviews(spark, data_dir), penalty)
+
+
+def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All leaderboards and yearly analyses as one table, over one load of the corpus."""
+    return report.full_report(_reviews(spark, data_dir))
+
+
 # ---------------------------------------------------------------- full aggregates
 
 def reviewer_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +278,16 @@ def reviews_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_review_json(read_review_lines(spark, data_dir))
 
 
+def json_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the JSON feed with their types and how many lines have them."""
+    return feed_json.json_field_audit(read_review_lines(spark, data_dir))
+
+
+def json_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full report over a corpus of JSON lines, malformed ones included."""
+    return report.full_report(report.json_reviews(read_review_lines(spark, data_dir)))
+
+
 def reviews_json_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Ingest the feed: typed valid reviews and a quarantine, written in one pass."""
     out = path or fresh_output_dir(spark, "feed_ingest")

@@ -239,6 +239,23 @@ def popular_books(reviews: DataFrame, pool: int = 100) -> DataFrame:
     return _popular(reviews, pool, False, ALL_YEARS)
 
 
+def popular_books_also_reviewed(reviews: DataFrame, k: int = 5, pool: int = 100) -> DataFrame:
+    """For each popular book, the k other books that most of its reviewers also reviewed.
+
+    Columns: asin, rank, also_asin, shared_reviewers.  Each reviewer brings along
+    their popular books (at most ``pool``), so a reviewer of very many books costs
+    one row per book and popular book, never one per pair of books.
+    """
+    pairs = reviews.select("reviewerID", "asin").dropna().distinct()
+    popular = popular_books(reviews, pool).select("asin")
+    brought = (pairs.join(F.broadcast(popular), "asin").groupBy("reviewerID")  # at most pool rows
+               .agg(F.collect_list("asin").alias("popular")))
+    shared = (pairs.withColumnRenamed("asin", "also_asin").join(brought, "reviewerID")
+              .select(F.explode("popular").alias("asin"), "also_asin").where("asin != also_asin")
+              .groupBy("asin", "also_asin").agg(F.count(F.lit(1)).alias("shared_reviewers")))
+    return top_k(shared, "shared_reviewers", "also_asin", k, by=["asin"])
+
+
 def yearly_popular_books(reviews: DataFrame, pool: int = 100, years: Years = ALL_YEARS) -> DataFrame:
     """Per year, the books in both that year's top ``pool`` lists."""
     return _popular(reviews, pool, True, years)

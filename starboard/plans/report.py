@@ -6,11 +6,16 @@ read once; the columns that the analyses use stay cached while they run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from starboard.functions.columns import DEFAULT_BASE_URL
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from starboard.config import fresh_output_dir
+from starboard.functions.columns import DEFAULT_BASE_URL, DROPPED_COLUMNS
+from starboard.operators.filters import slim_reviews
+from starboard.operators.ranking import ranking_order
 from starboard.plans import analyses as A
-from starboard.sources.feed_json import read_reviews_json
+from starboard.sources.feed_json import read_reviews_json, scan_review_json
 from starboard.sources.working_set import cached_reviews
 
 
@@ -44,6 +49,50 @@ def analyses(reviews: DataFrame, k: int = 10, yearly_k: int = 5, pool: int = 100
     }
 
 
+# What each analysis ranks by or counts, and what it ranks.
+_METRICS = {"total_reviews": ("review_count", None), "yearly_review_counts": ("review_count", None),
+            "top_reviewers": ("users_review_number", "reviewerId"), "top_reviewer_name": (None, "reviewerId"),
+            "most_reviewed_books": ("products_review_count", "asin"),
+            "most_five_star_books": ("number_of_five_stars", "asin"),
+            "most_one_star_books": ("number_of_one_stars", "asin"),
+            "top_rated_books": ("ratings", "asin"), "controversial_books": ("ratio", "asin")}
+
+
+def _long_form(name: str, part: DataFrame) -> DataFrame:
+    metric, key = _METRICS.get(name) or _METRICS[name.removeprefix("yearly_")]
+    # all-time parts are leaderboards of a few rows, so one window over all of them is small
+    rank = (F.col("rank") if "rank" in part.columns else F.lit(1) if metric is None or key is None
+            else F.row_number().over(Window.orderBy(*ranking_order(metric, key))))
+    label = next((F.col(c) for c in ("url", "reviewerName") if c in part.columns), F.lit(None))
+    year = F.col("year") if "year" in part.columns else F.lit(None)
+    column = lambda c: F.lit(None) if c is None else F.col(c)
+    return part.select(F.lit(name).alias("analysis"), year.cast("int").alias("year"), rank.cast("int").alias("rank"),
+                       column(key).cast("string").alias("id"), label.cast("string").alias("label"),
+                       column(metric).cast("double").alias("value"))
+
+
+def full_report(reviews: DataFrame, **options) -> DataFrame:
+    """Every row of every analysis: analysis, year, rank, id, label, value.
+
+    The working set (all columns that no analysis drops) is loaded once and
+    shared; the report is written to the work folder before it is released.
+    """
+    spark = reviews.sparkSession
+    working = slim_reviews(reviews)
+    path = fresh_output_dir(spark, "full_report")
+    with cached_reviews(working, tuple(working.columns)) as shared:
+        report = reduce(DataFrame.unionByName, (_long_form(n, p) for n, p in analyses(shared, **options).items()))
+        report.write.parquet(path)
+        schema = report.schema
+    return spark.read.schema(schema).parquet(path)
+
+
+def json_reviews(lines: DataFrame) -> DataFrame:
+    """Reviews of a JSON Lines corpus for the report: malformed lines are rows, other fields are kept."""
+    reviews = scan_review_json(lines, keep_others=True).withColumnRenamed("reviewerId", "reviewerID")
+    return reviews.withColumn("other_fields", F.map_filter("other_fields", lambda k, _v: ~k.isin(*DROPPED_COLUMNS)))
+
+
 def write_report(spark: SparkSession, corpus: str, out: str, **options) -> list[str]:
     """Write every analysis as JSON Lines to ``out/<name>``, replacing earlier ones; returns the names."""
     with cached_reviews(read_corpus(spark, corpus)) as reviews:

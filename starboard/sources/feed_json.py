@@ -194,6 +194,19 @@ def scan_review_json(lines: DataFrame, value_col: str = "value", keep_others: bo
     return staged.select(*out, corrupt)
 
 
+def json_field_audit(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Top-level fields of a JSON Lines corpus: field, json_type and the lines that have it so.
+
+    Lines that are not one JSON object are left out.  Names are compared exactly.
+    """
+    fields = lines.select(F.explode(_object_fields(F.col(value_col))).alias("field", "content"))
+    kind = F.coalesce(F.regexp_extract(_json_type(F.col("content")), "^[A-Z]+", 0), F.lit("VOID"))
+    json_type = (F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+                 .when(kind == "OBJECT", "object").when(kind == "ARRAY", "array").otherwise("number"))
+    return (fields.select("field", json_type.alias("json_type")).groupBy("field", "json_type")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def read_reviews_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read JSON Lines review files permissively.
 

@@ -52,4 +52,51 @@ def test_every_job_runs_on_empty_tables(spark, data_root, tmp_path):
     for table in ("book_reviews", "review_lines", "review_takedowns"):
         spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
     counts = {name: job(spark, folder).count() for name, job in jobs.JOBS.items()}
-    assert {n: c for n, c in counts.items() if c} == {"total_reviews": 1, "yearly_review_counts": 23}
+    assert {n: c for n, c in counts.items() if c} == {
+        "total_reviews": 1, "yearly_review_counts": 23, "full_report": 24, "json_full_report": 24}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_long_form_holds_every_row(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    report = jobs.full_report(spark, path).collect()
+    board = [(r["rank"], r["id"], r["value"]) for r in report if r["analysis"] == "top_reviewers"]
+    expected = jobs.top_reviewers(spark, path).collect()
+    assert sorted(board) == [(i, r[0], float(r[1])) for i, r in enumerate(expected, 1)]
+    yearly = {(r["year"], r["rank"], r["id"], r["label"], r["value"]) for r in report
+              if r["analysis"] == "yearly_controversial_books"}
+    assert yearly == {(r["year"], r["rank"], r["asin"], r["url"], r["ratio"])
+                      for r in jobs.yearly_controversial_books(spark, path).collect()}
+    assert len({r["analysis"] for r in report}) == 15
+
+
+def test_json_report_counts_malformed_lines(spark, data_root):
+    path = f"{data_root}/odd"
+    total = [r["value"] for r in jobs.json_full_report(spark, path).collect() if r["analysis"] == "total_reviews"]
+    assert total == [jobs.reviews_json_scan(spark, path).count()]
+
+
+def test_fields_and_types_of_json_lines(spark):
+    from starboard.sources.feed_json import json_field_audit
+    texts = ['{"a": 1, "b": "x"}', ' {"a": "1", "b": null, "c": [1], "A": {"d": 1}} ', '{"a": 2.5, "c": true}', "[1]", "", "{", None]
+    lines = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert rows(json_field_audit(lines)) == sorted(
+        [("a", "number", 2), ("a", "string", 1), ("b", "string", 1), ("b", "null", 1), ("c", "array", 1),
+         ("c", "boolean", 1), ("A", "object", 1)], key=repr)
+
+
+def test_adjusted_ratings_solve_the_penalised_problem(spark, data_root):
+    import numpy as np
+    reviews = read_book_reviews(spark, f"{data_root}/sf0.001")
+    rated = reviews.select("reviewerID", "asin", "overall").dropna().toPandas()
+    books, b = np.unique(rated.asin, return_inverse=True)
+    people, p = np.unique(rated.reviewerID, return_inverse=True)
+    design = np.zeros((len(rated), len(books) + len(people)))
+    design[np.arange(len(rated)), b] = design[np.arange(len(rated)), len(books) + p] = 1
+    mean = rated.overall.mean()
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (rated.overall - mean))
+    got = {r["asin"]: (r["rated_reviews"], r["adjusted_rating"]) for r in jobs.adjusted_book_ratings(spark, f"{data_root}/sf0.001").collect()}
+    assert set(got) == set(books)
+    for i, book in enumerate(books):
+        assert got[book][0] == (b == i).sum()
+        assert abs(got[book][1] / (mean + effects[i]) - 1) < 1e-3
