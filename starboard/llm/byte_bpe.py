@@ -16,24 +16,23 @@ import os
 import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from starboard.config import ship_package
+from starboard.llm.hashing import slices
 
 #: Splits a text into pre-tokens; published with the vocabulary.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 #: Pre-tokens remembered by a task before it forgets them all.
-_CACHE_SIZE = 400_000
+_CACHE_SIZE = 150_000
 
 #: Text handled at once by a task.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -131,38 +130,43 @@ def _loaded(model: bytes, pattern: str) -> ByteBpe:
     return _LOADED[key]
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of the batch with about a million bytes in ``column``, so that long texts don't pile up."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
-    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-    for start, end in zip(starts, starts[1:]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def _id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``doc_id, ids``: each whole text as token ids (packed little-endian uint32).
-
-    A NULL text is encoded as the empty text, which has no tokens.  One row per
-    input row, repeated ones included; other columns are ignored.
-    """
+def _coded(docs: DataFrame, ranks: dict[bytes, int], pattern: str, decode: bool) -> DataFrame:
     ship_package(docs.sparkSession)
     model = sentencepiece_model(ranks)
+    names = ["doc_id", "ids", "decoded"][:2 + decode]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _loaded(model, pattern)
         for batch in batches:
-            for part in _slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 ids = coder.encode([text or "" for text in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())],
-                                                 ["doc_id", "ids"])
+                columns = [ids, coder.decode(ids)] if decode else [ids]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *[pa.array(c, pa.binary()) for c in columns]], names)
+
+    schema = f"doc_id {_id_type(docs)}, ids binary" + ", decoded binary" * decode
+    return docs.select("doc_id", "text").mapInArrow(rows, schema)
+
 
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {_id_type(docs)}, ids binary")
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id, ids``: each whole text as token ids (packed little-endian uint32).
+
+    A NULL text is encoded as the empty text, which has no tokens.  One row per
+    input row, repeated ones included; other columns are ignored.
+    """
+    return _coded(docs, ranks, pattern, decode=False)
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id, ids, decoded``: ``encode_documents``, with the UTF-8 bytes that the ids decode to.
+
+    One task does both, so each executor holds the model once per core.
+    """
+    return _coded(docs, ranks, pattern, decode=True)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -173,7 +177,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _loaded(model, SPLIT_PATTERN)
         for batch in batches:
-            for part in _slices(batch, "ids"):
+            for part in slices(batch, "ids", _SLICE_BYTES):
                 decoded = coder.decode([ids or b"" for ids in part.column("ids").to_pylist()])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
                                                  ["doc_id", "ids", "decoded"])

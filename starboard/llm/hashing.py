@@ -6,8 +6,11 @@ any number of overlapping spans costs a few array operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
@@ -56,16 +59,18 @@ class SpanHashes:
         return mixed((self._sums[size:] - self._sums[:-size]) * self._down[:n] + np.uint64(size))
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20):
-    """Parts of the batch with about ``max_bytes`` in ``column`` each, so that long texts don't pile up."""
-    import pyarrow.compute as pc
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 256 << 10) -> Iterator[pa.RecordBatch]:
+    """Parts of the batch with about ``max_bytes`` in ``column`` each, so that long texts don't pile up.
 
+    Python workers outlive a task, so memory is handed back after each batch.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // max_bytes
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(edges, edges[1:]):
         if end > start:
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 _BLANK = np.zeros(256, bool)

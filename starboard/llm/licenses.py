@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starboard.config import ship_package
+from starboard.llm.hashing import slices
 
 #: License notices as they are commonly printed in texts and file headers.
 NOTICES = {
@@ -155,7 +156,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, min_co
     names = ["doc_id", "license", "coverage", "start", "end"]
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             hits = [(i, *hit) for i, text in enumerate(batch.column("text").to_pylist()) for hit in scanner.scan(text)]
             columns = [list(c) for c in zip(*hits)] or [[]] * 5
             yield pa.RecordBatch.from_arrays(

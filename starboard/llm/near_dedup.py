@@ -143,9 +143,9 @@ def _links(rows: DataFrame, size: int, percent: int) -> DataFrame:
         def batch_of(links: list[tuple[int, int]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, "text")):
             out = []
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
+            for row in zip(*[c.to_pylist() for c in part.columns]):
                 if row[:2] != current:
                     out += found()
                     current, nodes, probes, texts = row[:2], [], [], []

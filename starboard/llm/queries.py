@@ -32,8 +32,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as byte-level BPE ids, and those ids decoded again."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
-    encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode_documents(encoded, ranks).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -260,7 +260,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "piece")):
             lists = [batch.column(c) for c in ("starts", "ends")]
             starts, ends = (x.flatten().to_numpy() for x in lists)
             sizes = lists[0].value_lengths().fill_null(0).to_numpy()
