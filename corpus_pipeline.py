@@ -44,8 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and the digest of what they decode to."""
     ranks = byte_bpe.read_ranks(byte_bpe.default_rank_file())
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+    return byte_bpe.round_trip(docs, ranks).select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
