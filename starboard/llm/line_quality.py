@@ -60,8 +60,7 @@ def describe_lines(texts: list[bytes]) -> Lines:
     line_end[words.text_ends - 1] = True  # the blank after each text
     ends = np.flatnonzero(line_end)
     starts = np.r_[0, ends[:-1] + 1]
-    text = np.searchsorted(words.text_ends, ends, side="right")
-    text[np.isin(ends, words.text_ends - 1)] = np.searchsorted(words.text_ends - 1, ends[np.isin(ends, words.text_ends - 1)])
+    text = np.searchsorted(words.text_ends - 1, ends)
     line_of_word = np.searchsorted(ends, words.starts)
 
     # words in windows that occur twice or more in their text
@@ -72,13 +71,18 @@ def describe_lines(texts: list[bytes]) -> Lines:
     np.add.at(cover, again + _WINDOW, -1)
     repeated = np.cumsum(cover)[:-1] > 0
 
-    per_line = lambda mask: np.bincount(line_of_word[mask], minlength=len(ends))
+    def per_line(mask) -> np.ndarray:
+        return np.bincount(line_of_word[mask], minlength=len(ends))
+
+    def total(mask: np.ndarray) -> np.ndarray:
+        return np.diff(np.r_[0, np.cumsum(mask)[ends]])
+
     n_words = per_line(slice(None))
     lead = (data & 0xC0) != 0x80  # first bytes of characters
-    total = lambda mask: np.diff(np.r_[0, np.cumsum(mask)[ends]])
     chars = total(lead & ~words.blank)
     symbols = total(_SYMBOLS[data])
-    upper = total((data >= 65) & (data <= 90) | np.r_[False, (data[:-1] == 0xC3) & (data[1:] < 0x9F) & (data[1:] >= 0x80)])
+    accented = np.r_[False, (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F)]  # upper-case Latin letters
+    upper = total((data >= 65) & (data <= 90) | accented)
 
     keys = words.spans.of(starts, ends) ^ mixed(text.astype(np.uint64) + np.uint64(1))
     order = np.argsort(keys, kind="stable")
@@ -101,7 +105,10 @@ def describe_lines(texts: list[bytes]) -> Lines:
         n_words < 4,
         ~closed,
     ], 1) * evidence
-    by_text = lambda values: np.bincount(text, values, minlength=n).astype(np.int64)
+
+    def by_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(text, values, minlength=n).astype(np.int64)
+
     return Lines(text, features, chars, {
         "n_words": by_text(n_words), "word_chars": by_text(chars), "n_symbols": by_text(symbols),
         "n_dup_lines": by_text(later), "n_repeat_words": by_text(per_line(repeated))})

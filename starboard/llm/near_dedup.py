@@ -202,9 +202,11 @@ def find_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> D
         rest = named.join(main, "key").where("component != main")
         parts = rest.groupBy("key").agg(F.ceil(F.count("*") / _MAX_GROUP).alias("parts"))
         part, all_parts = F.pmod(F.xxhash64("node"), F.col("parts")), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-        probes = (rest.join(parts, "key").select("key", "node", "parts", part.alias("part"), F.explode(all_blocks).alias("of"))
+        probes = (rest.join(parts, "key")
+                  .select("key", "node", "parts", part.alias("part"), F.explode(all_blocks).alias("of"))
                   .withColumn("probe", F.lit(True)))
-        others = (large.join(parts, "key").select("key", "node", "parts", own_block.alias("of"), F.explode(all_parts).alias("part"))
+        others = (large.join(parts, "key")
+                  .select("key", "node", "parts", own_block.alias("of"), F.explode(all_parts).alias("part"))
                   .withColumn("probe", F.lit(False)))
         rows = probes.unionByName(others).withColumn("block", F.col("of") * F.col("parts") + F.col("part"))
         components = connected_components(links.unionByName(_links(rows.join(texts, "node"), size, percent)))

@@ -77,8 +77,10 @@ def find_entities(docs: DataFrame) -> DataFrame:
     with the same ``doc_id`` apart; repeated rows appear once.
     """
     text = F.when(F.contains("text", F.lit(_MARK)), F.translate("text", _MARK, _STAND_IN)).otherwise(F.col("text"))
-    texts = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("text").alias("digest"), text.alias("text"))
-    found = texts.select("doc_id", "digest", F.explode(F.concat(*[_matches(F.col("text"), k) for k in _PATTERNS])).alias("m"))
+    texts = (docs.where(F.col("text").rlike("[0-9@]"))
+             .select("doc_id", F.xxhash64("text").alias("digest"), text.alias("text")))
+    matches = F.concat(*[_matches(F.col("text"), kind) for kind in _PATTERNS])
+    found = texts.select("doc_id", "digest", F.explode(matches).alias("m"))
     rows = found.select("doc_id", "digest", "m.*").dropDuplicates(["doc_id", "digest", "kind", "i"])
     so_far = Window.partitionBy("doc_id", "digest", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.col("size")).over(so_far)
@@ -113,8 +115,9 @@ def trusted_identifiers(entities: DataFrame) -> DataFrame:
                     .agg(F.avg("score").alias("trust"), F.count("*").alias("support"))
                     .where((F.col("support") >= MIN_SUPPORT) & (F.col("trust") >= MIN_SHARE)))
         contexts = written(contexts.select("context", "trust"), "trusted-contexts")
+        known, vouched = F.max(F.col("seed").cast("double")), F.coalesce(F.max("trust"), F.lit(0.0))
         scores = (pairs.join(contexts, "context", "left").groupBy("value")
-                  .agg(F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score")))
+                  .agg(F.greatest(known, vouched).alias("score")))
     return pairs.where("not seed").join(contexts, "context").select("value", "context")
 
 
