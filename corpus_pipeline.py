@@ -27,8 +27,8 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop lines that three or more documents share from all but one of them."""
     lines = drop_repeated_lines(docs)
-    return lines.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c
-                          for c in docs.columns])
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return lines.select(*[n_chars if c == "n_chars" else c for c in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
