@@ -67,7 +67,8 @@ def most_one_star_books(spark: SparkSession, data_dir: str, k: int = 10, base_ur
     return A.most_one_star_books(_reviews(spark, data_dir), k=k, base_url=base_url)
 
 
-def top_rated_books(spark: SparkSession, data_dir: str, k: int = 10, pool: int = 100, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+def top_rated_books(spark: SparkSession, data_dir: str, k: int = 10, pool: int = 100,
+                    base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Best mean rating among the books popular by stars and by count."""
     return A.top_rated_books(_reviews(spark, data_dir), k=k, pool=pool, base_url=base_url)
 

@@ -32,8 +32,9 @@ def adjusted_book_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance: f
 
     rated = reviews.select("reviewerID", "asin", "overall").dropna()
     mean = rated.agg(F.avg("overall")).first()[0] or 0.0
+    n = F.count(F.lit(1))
     pairs = written(rated.groupBy("reviewerID", "asin")
-                    .agg(F.count(F.lit(1)).alias("n"), (F.sum("overall") - F.count(F.lit(1)) * mean).alias("excess")), "pairs")
+                    .agg(n.alias("n"), (F.sum("overall") - n * mean).alias("excess")), "pairs")
 
     def effects(key: str, other: str, known: DataFrame) -> DataFrame:
         explained = F.sum(F.col("excess") - F.col("n") * F.col("effect"))

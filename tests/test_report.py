@@ -78,7 +78,8 @@ def test_json_report_counts_malformed_lines(spark, data_root):
 
 def test_fields_and_types_of_json_lines(spark):
     from starboard.sources.feed_json import json_field_audit
-    texts = ['{"a": 1, "b": "x"}', ' {"a": "1", "b": null, "c": [1], "A": {"d": 1}} ', '{"a": 2.5, "c": true}', "[1]", "", "{", None]
+    texts = ['{"a": 1, "b": "x"}', ' {"a": "1", "b": null, "c": [1], "A": {"d": 1}} ', '{"a": 2.5, "c": true}',
+             "[1]", "", "{", None]
     lines = spark.createDataFrame([(t,) for t in texts], "value string")
     assert rows(json_field_audit(lines)) == sorted(
         [("a", "number", 2), ("a", "string", 1), ("b", "string", 1), ("b", "null", 1), ("c", "array", 1),
@@ -95,7 +96,8 @@ def test_adjusted_ratings_solve_the_penalised_problem(spark, data_root):
     design[np.arange(len(rated)), b] = design[np.arange(len(rated)), len(books) + p] = 1
     mean = rated.overall.mean()
     effects = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (rated.overall - mean))
-    got = {r["asin"]: (r["rated_reviews"], r["adjusted_rating"]) for r in jobs.adjusted_book_ratings(spark, f"{data_root}/sf0.001").collect()}
+    result = jobs.adjusted_book_ratings(spark, f"{data_root}/sf0.001").collect()
+    got = {r["asin"]: (r["rated_reviews"], r["adjusted_rating"]) for r in result}
     assert set(got) == set(books)
     for i, book in enumerate(books):
         assert got[book][0] == (b == i).sum()
