@@ -29,7 +29,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
 #: Pre-tokens remembered by a task before it forgets them all.
-_CACHE_SIZE = 150_000
+_CACHE_SIZE = 350_000
 
 #: Text handled at once by a task.
 _SLICE_BYTES = 1 << 20
