@@ -2,14 +2,14 @@
 
 Numbers, units and names become typed placeholders, so that "Anna buys 3 kg"
 and "Otto buys 7 kg" share a template.  Windows of template words are joined by
-their hash.  A question counts as found if most of its windows occur in the
-document and its slots were filled consistently: each number or name of the
-question stands for one value in the document.
+their hash.  A question counts as found if most of its windows or a long run of
+its words occur in the document and its slots were filled consistently: each
+number or name of the question stands for one value in the document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starboard.config import ship_package
 from starboard.llm.hashing import SpanHashes, Words, mixed, slices
+from starboard.llm.tables import written
 
 #: Words that name a unit when they follow a number.
 UNITS = ("%", "percent", "mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "mile", "miles",
@@ -67,79 +68,111 @@ def template_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, codes, np.where(number | unit | name, values, np.uint64(0))
 
 
-def _windows(rows: DataFrame, key: str, size: int, only: np.ndarray | None) -> DataFrame:
-    """``key, digest, at, window, slots``: the template windows of each text; ``only`` those hashes if given."""
-    names = [key, "digest", "at", "window", "slots"]
+def _windows(rows: DataFrame, key: str, sizes: Sequence[int], only: np.ndarray | None = None) -> DataFrame:
+    """``key, digest, n_words, at, window, slots``: the template windows of each text; ``only`` those hashes if given.
+
+    ``sizes`` are the windows' lengths in words; ``n_words`` is the text's.
+    """
+    names = [key, "digest", "n_words", "at", "window", "slots"]
     key_type = rows.schema[key].dataType.simpleString()
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, codes, values = template_words(part.column("text").to_pylist())
-                hashes = SpanHashes(codes).windows(size)
-                wanted = words.text[:len(hashes)] == words.text[size - 1:size - 1 + len(hashes)]
-                if only is not None and len(only):
-                    wanted &= only[np.minimum(np.searchsorted(only, hashes), len(only) - 1)] == hashes
-                at = np.flatnonzero(wanted)
-                slots = values[at[:, None] + np.arange(size)].view(np.int64)
-                own = part.select([key, "digest"]).take(pa.array(words.text[at]))
-                yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(at), pa.array(hashes[at].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * size),
-                                              pa.array(slots.ravel()))], names)
+                spans = SpanHashes(codes)
+                edges = np.searchsorted(words.text, np.arange(part.num_rows + 1))
+                for size in sizes:
+                    hashes = spans.windows(size)
+                    wanted = words.text[:len(hashes)] == words.text[size - 1:size - 1 + len(hashes)]
+                    if only is not None and len(only):
+                        wanted &= only[np.minimum(np.searchsorted(only, hashes), len(only) - 1)] == hashes
+                    at = np.flatnonzero(wanted)
+                    slots = values[at[:, None] + np.arange(size)].view(np.int64)
+                    text = words.text[at]
+                    own = part.select([key, "digest"]).take(pa.array(text))
+                    yield pa.RecordBatch.from_arrays(
+                        [*own.columns, pa.array(np.diff(edges)[text]), pa.array(at - edges[text]),
+                         pa.array(hashes[at].view(np.int64)),
+                         pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * size),
+                                                  pa.array(slots.ravel()))], names)
 
     return (rows.where("text is not null")
             .select(key, F.xxhash64("text").alias("digest"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(found, f"{key} {key_type}, digest long, at long, window long, slots array<long>"))
+            .mapInArrow(found, f"{key} {key_type}, digest long, n_words long, at long, window long, slots array<long>"))
 
 
-def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.8) -> DataFrame:
-    """``doc_id, digest, item_id, share, exact``: benchmark items found in documents.
+def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.8,
+                   min_run: int = 13) -> DataFrame:
+    """``doc_id, digest, item_id, share, exact``: benchmark items found in documents, whole or in part.
 
     ``share`` of the item's distinct windows of ``size`` template words occur in
-    the document, at least ``min_share``; of the places where those windows have
-    slots, at least the same share fits one value per value of the item.
+    the document.  An item is found if that is at least ``min_share``, or if
+    ``min_run`` (more than ``size``) of its words stand there in a row, however
+    long the item is.  Of the places where the windows have slots, at least
+    ``min_share`` must fit one value per value of the item, unless the run is a
+    literal copy.  In a run with other values at least half of the words are the
+    item's own, so that a list of numbers is not found in every other list.
     ``exact`` says that all slots hold the item's own values.  ``digest`` is the
     built-in hash of the text and tells rows with the same ``doc_id`` apart.
     NULL texts and items of fewer than ``size`` words match nothing.
     """
     ship_package(docs.sparkSession)
-    items = (_windows(benchmark.select("item_id", "text"), "item_id", size, None)
-             .dropDuplicates(["item_id", "digest", "window"])
-             .select("item_id", F.col("digest").alias("item_digest"), "window", F.col("slots").alias("item_slots")))
-    sizes = items.groupBy("item_id", "item_digest").agg(F.count("*").alias("n_windows"))
+    windows = _windows(benchmark.select("item_id", "text"), "item_id", (size, min_run))
+    # a run may have the same template twice with values that repeat differently
+    run = F.size("slots") > size
+    items = written(windows.groupBy("item_id", F.col("digest").alias("item_digest"), "window",
+                                    F.when(run, F.col("slots")).alias("run_slots"))
+                    .agg(F.min(F.struct("at", "slots")).alias("first"))
+                    .select("item_id", "item_digest", "window", F.col("first.at").alias("place"),
+                            F.col("first.slots").alias("item_slots")), "benchmark-windows")
+    sizes = (items.where(F.size("item_slots") <= size).groupBy("item_id", "item_digest")
+             .agg(F.countDistinct("place").alias("n_windows")))
     distinct = items.select("window").distinct()
     only = None
     if distinct.count() <= MAX_SENT_WINDOWS:
         only = np.sort(np.array([r[0] for r in distinct.collect()], np.int64).view(np.uint64))
         items, sizes = F.broadcast(items), F.broadcast(sizes)
+    lengths = [r[0] for r in items.select(F.size("item_slots")).distinct().collect()]
     item = ["doc_id", "digest", "item_id", "item_digest"]
-    hits = (_windows(docs.select("doc_id", "text"), "doc_id", size, only).join(items, "window")
-            .select(*item, "window", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
+    pairs = F.arrays_zip("item_slots", "slots")
+    n_own = F.size(F.filter(pairs, lambda p: p["item_slots"] == p["slots"]))
+    # one value of the document for each value of the item, and enough words that are the same
+    fits = ((F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("item_slots")))
+            & (2 * n_own >= F.size("slots")))
+    no_slot = F.array(F.struct(F.lit(0).cast("long").alias("item_slots"), F.lit(0).cast("long").alias("slots")))
+    hits = (_windows(docs.select("doc_id", "text"), "doc_id", lengths, only).join(items, "window")
+            .where(~run | fits)
+            .select(*item, F.when(~run, F.col("place")).alias("place"), run.alias("run"),
+                    (run & (n_own == F.size("slots"))).alias("copied"),
+                    F.explode(F.when(run, no_slot).otherwise(pairs)).alias("slot"))
             .groupBy(*item, F.col("slot.item_slots").alias("value"), F.col("slot.slots").alias("filled"))
-            .agg(F.collect_set("window").alias("windows")))
+            .agg(F.collect_set("place").alias("places"), F.max("run").alias("run"), F.max("copied").alias("copied")))
     # each value of the item keeps the filling that most of its windows agree on
     values = (hits.groupBy(*item, "value")
-              .agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows"),
-                   F.max(F.size("windows")).alias("agree"),
-                   F.max(F.when(F.col("value") == F.col("filled"), F.size("windows"))).alias("own")))
+              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+                   F.max(F.size("places")).alias("agree"),
+                   F.max(F.when(F.col("value") == F.col("filled"), F.size("places"))).alias("own"),
+                   F.max("run").alias("run"), F.max("copied").alias("copied")))
     slot = F.col("value") != 0
     return (values.groupBy(*item)
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("n_found"),
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
                  F.sum(F.when(slot, F.col("agree"))).alias("agree"),
                  F.sum(F.when(slot, F.coalesce("own", F.lit(0)))).alias("own"),
-                 F.sum(F.when(slot, F.size("windows"))).alias("slots"))
+                 F.sum(F.when(slot, F.size("places"))).alias("slots"),
+                 F.max("run").alias("run"), F.max("copied").alias("copied"))
             .join(sizes.withColumnsRenamed({"item_id": "of_item", "item_digest": "of"}),
                   F.col("item_id").eqNullSafe(F.col("of_item")) & (F.col("item_digest") == F.col("of")))
-            .where((F.col("n_found") >= min_share * F.col("n_windows"))
-                   & (F.col("slots").isNull() | (F.col("agree") >= min_share * F.col("slots"))))
+            .where(F.col("copied") | ((F.col("run") | (F.col("n_found") >= min_share * F.col("n_windows")))
+                                      & (F.col("slots").isNull() | (F.col("agree") >= min_share * F.col("slots")))))
             .select("doc_id", "digest", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"),
                     F.coalesce(F.col("own") == F.col("slots"), F.lit(True)).alias("exact")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    found = (find_questions(docs, benchmark, size, min_share)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.8,
+                      min_run: int = 13) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item or long part of one, with all their columns."""
+    found = (find_questions(docs, benchmark, size, min_share, min_run)
              .select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).distinct())
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"])
                      & (F.xxhash64(docs["text"]) == found["_digest"]), "left_anti")
