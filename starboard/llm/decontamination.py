@@ -27,6 +27,9 @@ UNITS = ("%", "percent", "mm", "cm", "m", "km", "inch", "inches", "feet", "foot"
          "month", "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros", "degrees",
          "meters", "metres", "kilometers", "kilograms", "usd", "eur")
 
+#: Words that are never names, though they are capitalised where a question starts within a sentence.
+QUESTION_WORDS = ("what", "who", "whom", "whose", "which", "when", "where", "why", "how")
+
 #: Questions with more template windows than this are joined by a shuffle instead of being sent to all tasks.
 MAX_SENT_WINDOWS = 2_000_000
 
@@ -38,17 +41,16 @@ _LOWER = np.where(_UPPER, np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _NUMBER, _UNIT, _NAME = mixed(np.arange(1, 4, dtype=np.uint64))
 
 
-def _unit_hashes() -> np.ndarray:
-    words = Words([" ".join(UNITS).encode()])
-    return np.sort(words.hashes)
+def _values_of(words: tuple[str, ...]) -> np.ndarray:
+    return Words([" ".join(words).encode()]).hashes | np.uint64(1)
 
 
-def template_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
+def template_words(texts: list[bytes], first_names: bool = False) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words of the texts, their template codes, and the values of their slots (0: no slot).
 
     Words lose ASCII punctuation at their ends and upper case.  A number starts
     with a digit; a unit follows a number; a name is capitalised without
-    starting a sentence or line.
+    starting a sentence or line; with ``first_names`` also where it starts a text.
     """
     words = Words(texts)
     data, starts, ends = words.data, words.starts.copy(), words.ends.copy()
@@ -58,17 +60,20 @@ def template_words(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
     values = SpanHashes.of_bytes(_LOWER[data]).of(starts, ends) | np.uint64(1)
     number = _DIGIT[data[starts]]
     after = lambda mask: np.r_[False, mask[:-1] & (words.text[1:] == words.text[:-1])] if len(mask) else mask
-    units = _unit_hashes() | np.uint64(1)
-    unit = after(number) & np.isin(values, units)
+    unit = after(number) & np.isin(values, _values_of(UNITS))
     lines = np.cumsum(data == 10)[words.starts]
     same_line = np.r_[False, lines[1:] == lines[:-1]] if len(lines) else lines.astype(bool)
     capital = _UPPER[data[starts]] | (data[starts] == 0xC3) & (data[np.minimum(starts + 1, len(data) - 1)] < 0x9F)
-    name = capital & after(~_SENTENCE_END[data[words.ends - 1]]) & same_line
+    inside = after(~_SENTENCE_END[data[words.ends - 1]]) & same_line
+    if first_names:
+        inside |= np.r_[True, words.text[1:] != words.text[:-1]][:len(inside)]
+    name = capital & inside & ~np.isin(values, _values_of(QUESTION_WORDS))
     codes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], values)
     return words, codes, np.where(number | unit | name, values, np.uint64(0))
 
 
-def _windows(rows: DataFrame, key: str, sizes: Sequence[int], only: np.ndarray | None = None) -> DataFrame:
+def _windows(rows: DataFrame, key: str, sizes: Sequence[int], only: np.ndarray | None = None,
+             first_names: bool = False) -> DataFrame:
     """``key, digest, n_words, at, window, slots``: the template windows of each text; ``only`` those hashes if given.
 
     ``sizes`` are the windows' lengths in words; ``n_words`` is the text's.
@@ -79,7 +84,7 @@ def _windows(rows: DataFrame, key: str, sizes: Sequence[int], only: np.ndarray |
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, codes, values = template_words(part.column("text").to_pylist())
+                words, codes, values = template_words(part.column("text").to_pylist(), first_names)
                 spans = SpanHashes(codes)
                 edges = np.searchsorted(words.text, np.arange(part.num_rows + 1))
                 for size in sizes:
@@ -112,17 +117,23 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_sha
     long the item is.  Of the places where the windows have slots, at least
     ``min_share`` must fit one value per value of the item, unless the run is a
     literal copy.  In a run with other values at least half of the words are the
-    item's own, so that a list of numbers is not found in every other list.
+    item's own, so that a list of numbers is not found in every other list.  The same
+    holds for items of fewer than ``size`` words, which are one window.  An item's
+    first word may be a name or a plain word in the document.
     ``exact`` says that all slots hold the item's own values.  ``digest`` is the
     built-in hash of the text and tells rows with the same ``doc_id`` apart.
-    NULL texts and items of fewer than ``size`` words match nothing.
+    NULL texts and items without words match nothing.
     """
     ship_package(docs.sparkSession)
-    windows = _windows(benchmark.select("item_id", "text"), "item_id", (size, min_run))
+    questions, lengths = benchmark.select("item_id", "text"), (*range(1, size + 1), min_run)
+    windows = (_windows(questions, "item_id", lengths).withColumn("named", F.lit(False))
+               .unionByName(_windows(questions, "item_id", lengths, first_names=True)
+                            .where("at = 0").withColumn("named", F.lit(True))))
     # a run may have the same template twice with values that repeat differently
     run = F.size("slots") > size
-    items = written(windows.groupBy("item_id", F.col("digest").alias("item_digest"), "window",
-                                    F.when(run, F.col("slots")).alias("run_slots"))
+    items = written(windows.where(run | (F.size("slots") == F.least("n_words", F.lit(size))))
+                    .groupBy("item_id", F.col("digest").alias("item_digest"), "window", "named",
+                             F.when(run, F.col("slots")).alias("run_slots"))
                     .agg(F.min(F.struct("at", "slots")).alias("first"))
                     .select("item_id", "item_digest", "window", F.col("first.at").alias("place"),
                             F.col("first.slots").alias("item_slots")), "benchmark-windows")
@@ -142,7 +153,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_sha
             & (2 * n_own >= F.size("slots")))
     no_slot = F.array(F.struct(F.lit(0).cast("long").alias("item_slots"), F.lit(0).cast("long").alias("slots")))
     hits = (_windows(docs.select("doc_id", "text"), "doc_id", lengths, only).join(items, "window")
-            .where(~run | fits)
+            .where((F.size("slots") == size) | fits)
             .select(*item, F.when(~run, F.col("place")).alias("place"), run.alias("run"),
                     (run & (n_own == F.size("slots"))).alias("copied"),
                     F.explode(F.when(run, no_slot).otherwise(pairs)).alias("slot"))
