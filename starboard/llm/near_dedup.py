@@ -159,15 +159,10 @@ def _links(rows: DataFrame, size: int, percent: int) -> DataFrame:
             .sortWithinPartitions("key", "block", F.desc("probe"), "node").mapInArrow(scan, "a long, b long"))
 
 
-def find_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:
-    """``doc_id, digest, n_shingles, component_id, kept``: one row per input row.
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, digest, n_shingles, node, component, component_id``: one row per input row.
 
-    Documents are linked if their sets of ``size``-word shingles share at least
-    ``percent`` % of their union.  ``component_id`` is the smallest ``doc_id``
-    that can be reached over links; that document is ``kept``.  Documents
-    without words are linked with nothing.  ``digest`` is the built-in hash of
-    the text; a NULL ``doc_id`` never names a component of several documents
-    unless all their ids are NULL.
+    ``component`` tells groups apart, also those with the same smallest ``doc_id``.
     """
     ship_package(docs.sparkSession)
     signed = written(_signed(docs, size), "signatures")
@@ -213,16 +208,37 @@ def find_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> D
     labels = nodes.select("node", "first_id").join(components, "node", "left")
     labels = labels.withColumn("component", F.coalesce("component", "node"))
     lowest = labels.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labels.join(lowest, "component").select("node", "component_id")
+    named = labels.join(lowest, "component").select("node", "component", "component_id")
+    return signed.select("doc_id", "digest", "n_shingles", "node").join(named, "node", "left")
+
+
+def find_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:
+    """``doc_id, digest, n_shingles, component_id, kept``: one row per input row.
+
+    Documents are linked if their sets of ``size``-word shingles share at least
+    ``percent`` % of their union.  ``component_id`` is the smallest ``doc_id``
+    that can be reached over links; that document is ``kept``.  Documents
+    without words are linked with nothing.  ``digest`` is the built-in hash of
+    the text; a NULL ``doc_id`` never names a component of several documents
+    unless all their ids are NULL.
+    """
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (signed.select("doc_id", "digest", "n_shingles", "node").join(named, "node", "left")
+    return (_grouped(docs, size, percent)
             .select("doc_id", "digest", "n_shingles", component.alias("component_id"),
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose document is kept by ``find_near_duplicates``, with all their columns."""
-    found = find_near_duplicates(docs, size, percent)
-    kept = found.where("kept").select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_doc"])
-                     & F.xxhash64(docs["text"]).eqNullSafe(kept["_digest"]), "left_semi")
+    """One row of ``docs`` for each group of near-duplicates, with all its columns.
+
+    It has the group's smallest ``doc_id``.  Of rows with the same ``doc_id`` and
+    text one stays, also if the text has no words.
+    """
+    row = F.struct("doc_id", "digest")
+    alone = F.when(F.col("component").isNull(), row)
+    kept = (_grouped(docs, size, percent).groupBy("component", alone.alias("alone"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), row.alias("row"))).alias("first"))
+            .select(F.col("first.row").alias("_row")))
+    # repeated rows are reduced before the join, so that they don't meet in one task
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("digest"))).dropDuplicates(["_row"])
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
