@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from starboard.config import ship_package
 from starboard.llm.hashing import slices
 
-#: License notices as they are commonly printed in texts and file headers.
+#: License notices as they are commonly printed in texts and file headers.  What
+#: stands in braces names the license or its version and must be there word for word.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "Apache-2.0": "Licensed under the {Apache License}, Version {2.0}",
     "Apache-2.0-header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
         "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
@@ -37,23 +38,55 @@ NOTICES = {
         "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions: The above copyright notice and this permission notice shall be included in all "
         "copies or substantial portions of the Software."),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0-header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
-        "(at your option) any later version."),
-    "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: Redistributions of source code must retain the above copyright "
-        "notice, this list of conditions and the following disclaimer."),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and {this permission notice appear in all copies}."),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}",
+    "CC0-1.0": "under {CC0}",
+    "CC0-1.0-title": "{CC0 1.0}",
+    "CC0-1.0-text": (
+        "To the extent possible under law, the author {has waived all copyright} and related or neighboring rights "
+        "to this work"),
     "all-rights-reserved": "All rights reserved",
 }
 
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met: Redistributions of source code must retain the above copyright "
+    "notice, this list of conditions and the following disclaimer.")
+_BSD_2 = _BSD + (
+    " Redistributions {in binary form must reproduce} the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_4 = (
+    " {All advertising materials} mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder.")
+_BSD_3 = (
+    " {Neither the name} of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+# the first condition alone does not tell which of the licenses it is
+NOTICES |= {"BSD": _BSD, "BSD-2-Clause": _BSD_2, "BSD-3-Clause": _BSD_2 + _BSD_3, "BSD-4-Clause": _BSD_2 + _BSD_4 + _BSD_3}
+
+for _name, _title, _version in (
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+    _only = (f"you can redistribute it and/or modify it under the terms of the {{GNU {_title} Public License}} as "
+             f"published by the Free Software Foundation, either {{version {_version} of the License}}")
+    NOTICES |= {
+        _name: f"This work is licensed under the {{GNU {_title} Public License}}, {{version {_version}}}",
+        f"{_name}-title": f"{{GNU {_title} Public License version {_version}}}",
+        f"{_name}-only-header": f"This program is free software: {_only}",
+        f"{_name}-header": f"This program is free software: {_only}, or (at your option) any later version."}
+
+for _name, _title in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        NOTICES |= {f"CC-{_name}-{_version}": f"Licensed under {{CC {_name} {_version}}}",
+                    f"CC-{_name}-{_version}-title": f"{{Creative Commons {_title} {_version}}}"}
+
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_NAMED = re.compile(r"\{([^}]*)\}")
 
 
 def _words(text: str) -> list[str]:
@@ -101,44 +134,58 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 class Scanner:
     """Finds the notices in a text.
 
-    A notice is only looked for around its rarest words, the ones that the
-    fewest notices share, in a stretch of text twice as long as the notice.
+    A notice is only looked for around the first words that it puts in braces,
+    or else its rarest words, the ones that the fewest notices share, in a
+    stretch of text twice as long as the notice.
     """
 
     def __init__(self, notices: dict[str, str], min_coverage: float):
         self._notices = {name: _words(text) for name, text in notices.items()}
         self._min = min_coverage
+        self._named = {name: [_words(part) for part in _NAMED.findall(text)] for name, text in notices.items()}
         shared = Counter(w for words in self._notices.values() for w in set(words))
-        self._cues: dict[str, list[str]] = {}
+        self._cues: dict[str, list[tuple[str, list[str]]]] = {}
         for name, words in self._notices.items():
+            if self._named[name]:
+                self._cues.setdefault(self._named[name][0][0], []).append((name, self._named[name][0]))
+                continue
             # so many cues that a covered notice holds one of them
             for cue in sorted(set(words), key=lambda w: (shared[w], -len(w), w))[:int((1 - min_coverage) * len(words)) + 1]:
-                self._cues.setdefault(cue, []).append(name)
+                self._cues.setdefault(cue, []).append((name, [cue]))
+
+    def _covered(self, name: str, pairs: list[tuple[int, int]], words: list[str]) -> bool:
+        """Whether enough of the notice is there, with all that names the license."""
+        if len(pairs) < self._min * len(self._notices[name]):
+            return False
+        stretch = f" {' '.join(words[pairs[0][1]:pairs[-1][1] + 1])} "
+        return all(f" {' '.join(part)} " in stretch for part in self._named[name])
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """``(notice, coverage, start, end)``, positions in characters; the longest notice wins an overlap."""
+        """``(notice, coverage, start, end)``, positions in characters; the notice with most words there wins an overlap."""
         tokens = list(_WORD.finditer(text))
         words = [t[0].lower() for t in tokens]
         tried: dict[str, int] = {}
         found = []
         for at, word in enumerate(words):
-            for name in self._cues.get(word, ()):
+            for name, cue in self._cues.get(word, ()):
                 notice = self._notices[name]
-                if at < tried.get(name, 0):
+                if at < tried.get(name, 0) or words[at:at + len(cue)] != cue:
                     continue
                 first = max(0, tried.get(name, 0), at - len(notice))
-                pairs = align(notice, words[first:at + len(notice)])
-                if len(pairs) >= self._min * len(notice):
+                near = words[first:at + len(notice)]
+                pairs = align(notice, near)
+                if self._covered(name, pairs, near):
                     # once the start is known, the end is not sought beyond the notice's length
                     start = first + pairs[0][1]
-                    closer = align(notice, words[start:start + len(notice)])
-                    if len(closer) >= self._min * len(notice):
+                    near = words[start:start + len(notice)]
+                    closer = align(notice, near)
+                    if self._covered(name, closer, near):
                         first, pairs = start, closer
                     last = first + pairs[-1][1]
                     found.append((name, len(pairs) / len(notice), first + pairs[0][1], last))
                     tried[name] = last + 1
         kept: list[tuple[str, float, int, int]] = []
-        for hit in sorted(found, key=lambda f: (-len(self._notices[f[0]]), -f[1], f[2])):
+        for hit in sorted(found, key=lambda f: (-round(f[1] * len(self._notices[f[0]])), -f[1], f[2])):
             if all(hit[3] < k[2] or k[3] < hit[2] for k in kept):
                 kept.append(hit)
         return sorted(((n, c, tokens[a].start(), tokens[b].end()) for n, c, a, b in kept), key=lambda f: f[2])
@@ -148,7 +195,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, min_co
     """``doc_id, license, coverage, start, end``: one row per notice found in a text.
 
     At least ``min_coverage`` of the notice's words appear in the text in their
-    order.  Positions count characters.  Texts without a notice, NULL and empty
+    order, and all that the notice puts in braces.  Positions count characters.  Texts without a notice, NULL and empty
     texts give no row; repeated rows are each reported.
     """
     ship_package(docs.sparkSession)
