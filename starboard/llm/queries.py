@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starboard.llm import byte_bpe
 from starboard.llm.decontamination import find_questions
+from starboard.llm.filter_audit import audit_filters
 from starboard.llm.licenses import find_licenses
 from starboard.llm.line_dedup import drop_repeated_lines
 from starboard.llm.line_quality import METRICS, fit_line_model, score_documents
@@ -18,8 +19,19 @@ from starboard.llm.near_dedup import find_near_duplicates
 from starboard.llm.page_text import extract_text
 from starboard.llm.personal_data import KINDS, OTHER, find_personal_data
 from starboard.llm.repeats import remove_repeats
+from starboard.llm.resampling import resample
 from starboard.llm.shards import assign_shards
 from starboard.llm.tables import read_table
+from starboard.llm.url_filter import judge_urls
+
+#: Sites and languages to keep or to leave out.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +100,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in a document, with its position and how much of it is there."""
     return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page is allowed, by its URL."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).drop("url")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per source."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
