@@ -19,7 +19,7 @@ from starboard.operators.filters import (
 )
 from starboard.operators.heavy_hitters import approx_top_counts
 from starboard.plans import analyses as A
-from starboard.plans import audits, exports, fair_ratings, feed, moderation, report
+from starboard.plans import audits, communities, exports, fair_ratings, feed, history, moderation, report, words
 from starboard.plans.analyses import ALL_YEARS, Years
 from starboard.sources import feed_json
 from starboard.sources.feed_json import scan_review_json, valid_feed_reviews
@@ -98,6 +98,43 @@ def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.full_report(_reviews(spark, data_dir))
 
 
+def controversial_book_words(spark: SparkSession, data_dir: str, k: int = 10, words_k: int = 10) -> DataFrame:
+    """The words that set one-star and five-star reviews of the most polarised books apart."""
+    return words.controversial_book_words(_reviews(spark, data_dir), k, words_k)
+
+
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a feed delivery and its takedowns change in every ranking of the full report."""
+    return report.report_changes(_reviews(spark, data_dir), reviews_merge_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- over time, and who acts together
+
+def review_bursts(spark: SparkSession, data_dir: str, max_days: int = 30, min_reviews: int = 5) -> DataFrame:
+    """Per book, the short period in which its reviews pile up most against the store's traffic."""
+    return history.review_bursts(_reviews(spark, data_dir), max_days, min_reviews)
+
+
+def reviews_with_shown_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with the mean rating its book showed when it was written."""
+    return history.reviews_with_shown_rating(_reviews(spark, data_dir))
+
+
+def book_rating_shifts(spark: SparkSession, data_dir: str, penalty: float = 15.0) -> DataFrame:
+    """Every book's ratings split into periods with different means."""
+    return history.book_rating_shifts(_reviews(spark, data_dir), penalty)
+
+
+def reviews_k_core(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The reviews in which every reviewer and every book keeps at least five."""
+    return communities.reviews_k_core(_reviews(spark, data_dir), k)
+
+
+def coordinated_reviewers(spark: SparkSession, data_dir: str, days: int = 30, min_books: int = 3) -> DataFrame:
+    """Groups of reviewers who keep giving the same books the same stars within weeks of each other."""
+    return communities.coordinated_reviewers(_reviews(spark, data_dir), days, min_books)
+
+
 # ---------------------------------------------------------------- full aggregates
 
 def reviewer_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:

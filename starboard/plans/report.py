@@ -87,6 +87,19 @@ def full_report(reviews: DataFrame, **options) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def report_changes(before: DataFrame, after: DataFrame, **options) -> DataFrame:
+    """What changes in the full report between two states of the corpus.
+
+    One row per analysis, year and id in either report, with the old and the new
+    rank, label and value; those of a report without the entry are NULL.
+    """
+    key, values = ["analysis", "year", "id"], ["rank", "label", "value"]
+    both = (full_report(before, **options).withColumn("new", F.lit(False))
+            .unionByName(full_report(after, **options).withColumn("new", F.lit(True))))
+    state = lambda c, new: F.max(F.when(F.col("new") == new, F.col(c))).alias(f"{'new' if new else 'old'}_{c}")
+    return both.groupBy(*key).agg(*[state(c, new) for c in values for new in (False, True)])
+
+
 def json_reviews(lines: DataFrame) -> DataFrame:
     """Reviews of a JSON Lines corpus for the report: malformed lines are rows, other fields are kept."""
     reviews = scan_review_json(lines, keep_others=True).withColumnRenamed("reviewerId", "reviewerID")
