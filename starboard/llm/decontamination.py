@@ -30,7 +30,7 @@ UNITS = ("%", "percent", "mm", "cm", "m", "km", "inch", "inches", "feet", "foot"
 #: Words that are never names, though they are capitalised where a question starts within a sentence.
 QUESTION_WORDS = ("what", "who", "whom", "whose", "which", "when", "where", "why", "how")
 
-#: Questions with more template windows than this are joined by a shuffle instead of being sent to all tasks.
+#: Benchmarks with more rows of template windows than this are joined by a shuffle instead of being sent to all tasks.
 MAX_SENT_WINDOWS = 2_000_000
 
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
@@ -76,7 +76,8 @@ def _windows(rows: DataFrame, key: str, sizes: Sequence[int], only: np.ndarray |
              first_names: bool = False) -> DataFrame:
     """``key, digest, n_words, at, window, slots``: the template windows of each text; ``only`` those hashes if given.
 
-    ``sizes`` are the windows' lengths in words; ``n_words`` is the text's.
+    ``sizes`` are the windows' lengths in words; ``n_words`` is the text's.  Windows
+    of placeholders alone would match any number or name, so they keep their values.
     """
     names = [key, "digest", "n_words", "at", "window", "slots"]
     key_type = rows.schema[key].dataType.simpleString()
@@ -85,10 +86,13 @@ def _windows(rows: DataFrame, key: str, sizes: Sequence[int], only: np.ndarray |
         for batch in batches:
             for part in slices(batch, "text"):
                 words, codes, values = template_words(part.column("text").to_pylist(), first_names)
-                spans = SpanHashes(codes)
+                spans, literal = SpanHashes(codes), SpanHashes(values)
+                plain = np.r_[0, np.cumsum(values == 0)]
                 edges = np.searchsorted(words.text, np.arange(part.num_rows + 1))
                 for size in sizes:
                     hashes = spans.windows(size)
+                    no_word = np.flatnonzero(plain[size:][:len(hashes)] == plain[:len(hashes)])
+                    hashes[no_word] = literal.of(no_word, no_word + size)
                     wanted = words.text[:len(hashes)] == words.text[size - 1:size - 1 + len(hashes)]
                     if only is not None and len(only):
                         wanted &= only[np.minimum(np.searchsorted(only, hashes), len(only) - 1)] == hashes
@@ -109,7 +113,7 @@ def _windows(rows: DataFrame, key: str, sizes: Sequence[int], only: np.ndarray |
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.8,
                    min_run: int = 13) -> DataFrame:
-    """``doc_id, digest, item_id, share, exact``: benchmark items found in documents, whole or in part.
+    """``doc_id, digest, item_id, n_words, share, exact``: benchmark items found in documents, whole or in part.
 
     ``share`` of the item's distinct windows of ``size`` template words occur in
     the document.  An item is found if that is at least ``min_share``, or if
@@ -120,7 +124,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_sha
     item's own, so that a list of numbers is not found in every other list.  The same
     holds for items of fewer than ``size`` words, which are one window.  An item's
     first word may be a name or a plain word in the document.
-    ``exact`` says that all slots hold the item's own values.  ``digest`` is the
+    ``n_words`` is the item's length: items of a word or two are found in many
+    documents that have nothing to do with them.  ``exact`` says that all slots hold the item's own values.  ``digest`` is the
     built-in hash of the text and tells rows with the same ``doc_id`` apart.
     NULL texts and items without words match nothing.
     """
@@ -134,15 +139,14 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_sha
     items = written(windows.where(run | (F.size("slots") == F.least("n_words", F.lit(size))))
                     .groupBy("item_id", F.col("digest").alias("item_digest"), "window", "named",
                              F.when(run, F.col("slots")).alias("run_slots"))
-                    .agg(F.min(F.struct("at", "slots")).alias("first"))
-                    .select("item_id", "item_digest", "window", F.col("first.at").alias("place"),
+                    .agg(F.min(F.struct("at", "slots")).alias("first"), F.first("n_words").alias("item_words"))
+                    .select("item_id", "item_digest", "item_words", "window", F.col("first.at").alias("place"),
                             F.col("first.slots").alias("item_slots")), "benchmark-windows")
     sizes = (items.where(F.size("item_slots") <= size).groupBy("item_id", "item_digest")
-             .agg(F.countDistinct("place").alias("n_windows")))
-    distinct = items.select("window").distinct()
+             .agg(F.countDistinct("place").alias("n_windows"), F.first("item_words").alias("n_words")))
     only = None
-    if distinct.count() <= MAX_SENT_WINDOWS:
-        only = np.sort(np.array([r[0] for r in distinct.collect()], np.int64).view(np.uint64))
+    if items.count() <= MAX_SENT_WINDOWS:
+        only = np.sort(np.array([r[0] for r in items.select("window").distinct().collect()], np.int64).view(np.uint64))
         items, sizes = F.broadcast(items), F.broadcast(sizes)
     lengths = [r[0] for r in items.select(F.size("item_slots")).distinct().collect()]
     item = ["doc_id", "digest", "item_id", "item_digest"]
@@ -152,7 +156,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_sha
     fits = ((F.size(F.array_distinct(pairs)) == F.size(F.array_distinct("item_slots")))
             & (2 * n_own >= F.size("slots")))
     no_slot = F.array(F.struct(F.lit(0).cast("long").alias("item_slots"), F.lit(0).cast("long").alias("slots")))
-    hits = (_windows(docs.select("doc_id", "text"), "doc_id", lengths, only).join(items, "window")
+    hits = (_windows(docs.select("doc_id", "text"), "doc_id", lengths, only).join(items.drop("item_words"), "window")
             .where((F.size("slots") == size) | fits)
             .select(*item, F.when(~run, F.col("place")).alias("place"), run.alias("run"),
                     (run & (n_own == F.size("slots"))).alias("copied"),
@@ -176,14 +180,17 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_sha
                   F.col("item_id").eqNullSafe(F.col("of_item")) & (F.col("item_digest") == F.col("of")))
             .where(F.col("copied") | ((F.col("run") | (F.col("n_found") >= min_share * F.col("n_windows")))
                                       & (F.col("slots").isNull() | (F.col("agree") >= min_share * F.col("slots")))))
-            .select("doc_id", "digest", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"),
+            .select("doc_id", "digest", "item_id", "n_words", (F.col("n_found") / F.col("n_windows")).alias("share"),
                     F.coalesce(F.col("own") == F.col("slots"), F.lit(True)).alias("exact")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5, min_share: float = 0.8,
-                      min_run: int = 13) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item or long part of one, with all their columns."""
-    found = (find_questions(docs, benchmark, size, min_share, min_run)
+                      min_run: int = 13, min_words: int = 4) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item or long part of one, with all their columns.
+
+    Items of fewer than ``min_words`` words are no reason to drop a document.
+    """
+    found = (find_questions(docs, benchmark, size, min_share, min_run).where(F.col("n_words") >= min_words)
              .select(F.col("doc_id").alias("_doc"), F.col("digest").alias("_digest")).distinct())
     return docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"])
                      & (F.xxhash64(docs["text"]) == found["_digest"]), "left_anti")

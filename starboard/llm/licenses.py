@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from starboard.config import ship_package
 from starboard.llm.hashing import slices
 
-#: License notices as they are commonly printed in texts and file headers.  What
-#: stands in braces names the license or its version and must be there word for word.
-NOTICES = {
+#: License notices as they are commonly printed in texts and file headers; a license
+#: may have several wordings.  What stands in braces names the license or its version
+#: and must be there word for word.
+NOTICES: dict[str, str | list[str]] = {
     "Apache-2.0": "Licensed under the {Apache License}, Version {2.0}",
     "Apache-2.0-header": (
         "Licensed under the {Apache License}, Version {2.0} (the \"License\"); you may not use this file except in "
@@ -85,6 +86,36 @@ for _name, _title in (
         NOTICES |= {f"CC-{_name}-{_version}": f"Licensed under {{CC {_name} {_version}}}",
                     f"CC-{_name}-{_version}-title": f"{{Creative Commons {_title} {_version}}}"}
 
+#: What short notices call a license.  Names with a version are a notice by themselves.
+TITLES = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License Version 2.0", "Apache License v2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
+    "BSD-2-Clause": ("2-Clause BSD License", "BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause"),
+    "BSD-3-Clause": ("3-Clause BSD License", "BSD 3-Clause License", "New BSD License", "BSD-3-Clause"),
+    "BSD": ("BSD License",),
+    "ISC": ("ISC License", "ISC"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License Version 2.0", "MPL 2.0", "MPL-2.0"),
+    "GPL-2.0": ("GPLv2", "GPL v2", "GPL-2.0", "GPL 2.0", "GNU GPL version 2", "GNU General Public License v2.0"),
+    "GPL-3.0": ("GPLv3", "GPL v3", "GPL-3.0", "GPL 3.0", "GNU GPL version 3", "GNU General Public License v3.0"),
+    "LGPL-2.1": ("LGPLv2.1", "LGPL v2.1", "LGPL-2.1", "LGPL 2.1", "GNU LGPL version 2.1"),
+    "LGPL-3.0": ("LGPLv3", "LGPL v3", "LGPL-3.0", "LGPL 3.0", "GNU LGPL version 3"),
+    "AGPL-3.0": ("AGPLv3", "AGPL v3", "AGPL-3.0", "AGPL 3.0", "GNU AGPL version 3"),
+}
+#: Licenses whose file tags say whether later versions are allowed too.
+_GNU = ("GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+
+for _name in (*TITLES, *_GNU, *(n for n in tuple(NOTICES) if n.startswith("CC") and n[-1] == "0")):
+    _tags = [_name, f"{_name}-only", f"{_name}-or-later"] if _name in _GNU else [_name]
+    _known = NOTICES.get(_name, [])
+    NOTICES[_name] = [*([_known] if isinstance(_known, str) else _known),
+                      *(f"{{SPDX-License-Identifier: {tag}}}" for tag in _tags)]
+for _name, _titles in TITLES.items():
+    for _title in _titles:
+        NOTICES[_name] += [f"{{{verb} under {the}{_title}}}" for verb in ("licensed", "released", "distributed", "available", "published")
+                           for the in ("", "the ")]
+        if any(c.isdigit() for c in _title) and " License" in _title:
+            NOTICES[_name].append(f"{{{_title}}}")
+
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 _NAMED = re.compile(r"\{([^}]*)\}")
 
@@ -139,64 +170,67 @@ class Scanner:
     stretch of text twice as long as the notice.
     """
 
-    def __init__(self, notices: dict[str, str], min_coverage: float):
-        self._notices = {name: _words(text) for name, text in notices.items()}
+    def __init__(self, notices: dict[str, str | list[str]], min_coverage: float):
+        wordings = [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        self._names = [name for name, _ in wordings]
+        self._notices = [_words(text) for _, text in wordings]
         self._min = min_coverage
-        self._named = {name: [_words(part) for part in _NAMED.findall(text)] for name, text in notices.items()}
-        shared = Counter(w for words in self._notices.values() for w in set(words))
-        self._cues: dict[str, list[tuple[str, list[str]]]] = {}
-        for name, words in self._notices.items():
-            if self._named[name]:
-                self._cues.setdefault(self._named[name][0][0], []).append((name, self._named[name][0]))
+        self._named = [[_words(part) for part in _NAMED.findall(text)] for _, text in wordings]
+        shared = Counter(w for words in self._notices for w in set(words))
+        self._cues: dict[str, list[tuple[int, list[str]]]] = {}
+        for notice, words in enumerate(self._notices):
+            if self._named[notice]:
+                self._cues.setdefault(self._named[notice][0][0], []).append((notice, self._named[notice][0]))
                 continue
             # so many cues that a covered notice holds one of them
             for cue in sorted(set(words), key=lambda w: (shared[w], -len(w), w))[:int((1 - min_coverage) * len(words)) + 1]:
-                self._cues.setdefault(cue, []).append((name, [cue]))
+                self._cues.setdefault(cue, []).append((notice, [cue]))
 
-    def _covered(self, name: str, pairs: list[tuple[int, int]], words: list[str]) -> bool:
+    def _covered(self, notice: int, pairs: list[tuple[int, int]], words: list[str]) -> bool:
         """Whether enough of the notice is there, with all that names the license."""
-        if len(pairs) < self._min * len(self._notices[name]):
+        if len(pairs) < self._min * len(self._notices[notice]):
             return False
         stretch = f" {' '.join(words[pairs[0][1]:pairs[-1][1] + 1])} "
-        return all(f" {' '.join(part)} " in stretch for part in self._named[name])
+        return all(f" {' '.join(part)} " in stretch for part in self._named[notice])
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(notice, coverage, start, end)``, positions in characters; the notice with most words there wins an overlap."""
         tokens = list(_WORD.finditer(text))
         words = [t[0].lower() for t in tokens]
-        tried: dict[str, int] = {}
+        tried: dict[int, int] = {}
         found = []
         for at, word in enumerate(words):
-            for name, cue in self._cues.get(word, ()):
-                notice = self._notices[name]
-                if at < tried.get(name, 0) or words[at:at + len(cue)] != cue:
+            for which, cue in self._cues.get(word, ()):
+                notice = self._notices[which]
+                if at < tried.get(which, 0) or words[at:at + len(cue)] != cue:
                     continue
-                first = max(0, tried.get(name, 0), at - len(notice))
+                first = max(0, tried.get(which, 0), at - len(notice))
                 near = words[first:at + len(notice)]
                 pairs = align(notice, near)
-                if self._covered(name, pairs, near):
+                if self._covered(which, pairs, near):
                     # once the start is known, the end is not sought beyond the notice's length
                     start = first + pairs[0][1]
                     near = words[start:start + len(notice)]
                     closer = align(notice, near)
-                    if self._covered(name, closer, near):
+                    if self._covered(which, closer, near):
                         first, pairs = start, closer
                     last = first + pairs[-1][1]
-                    found.append((name, len(pairs) / len(notice), first + pairs[0][1], last))
-                    tried[name] = last + 1
+                    found.append((len(pairs), len(pairs) / len(notice), first + pairs[0][1], last, self._names[which]))
+                    tried[which] = last + 1
         kept: list[tuple[str, float, int, int]] = []
-        for hit in sorted(found, key=lambda f: (-round(f[1] * len(self._notices[f[0]])), -f[1], f[2])):
-            if all(hit[3] < k[2] or k[3] < hit[2] for k in kept):
-                kept.append(hit)
+        for _, coverage, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2])):
+            if all(end < k[2] or k[3] < start for k in kept):
+                kept.append((name, coverage, start, end))
         return sorted(((n, c, tokens[a].start(), tokens[b].end()) for n, c, a, b in kept), key=lambda f: f[2])
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, min_coverage: float = 0.9) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str | list[str]] | None = None, min_coverage: float = 0.9) -> DataFrame:
     """``doc_id, license, coverage, start, end``: one row per notice found in a text.
 
     At least ``min_coverage`` of the notice's words appear in the text in their
-    order, and all that the notice puts in braces.  Positions count characters.  Texts without a notice, NULL and empty
-    texts give no row; repeated rows are each reported.
+    order, and all that the notice puts in braces.  Positions count characters.
+    Texts without a notice, NULL and empty texts give no row; repeated rows are
+    each reported.
     """
     ship_package(docs.sparkSession)
     scanner = Scanner(notices or NOTICES, min_coverage)

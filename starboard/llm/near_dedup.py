@@ -228,7 +228,7 @@ def find_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> D
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each group of near-duplicates, with all its columns.
 
     It has the group's smallest ``doc_id``.  Of rows with the same ``doc_id`` and

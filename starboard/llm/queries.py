@@ -71,7 +71,7 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, also with other numbers and names."""
     found = find_questions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "item_id", "share", "exact")
+    return found.select("doc_id", "item_id", "n_words", "share", "exact")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
