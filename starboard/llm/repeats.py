@@ -5,19 +5,21 @@ the smallest hash of ``anchor_bytes`` bytes.  So the corpus is cut into runs of
 strings that share an anchor, and
 
 1. anchors whose bytes occur once are dropped: nothing there repeats;
-2. runs that occur twice as a whole repeat entirely;
-3. what is left, mostly the edges of repeated passages, goes into suffix arrays,
-   one per anchor hash.  A stack scan of the longest common prefixes gives the
-   tree of common-prefix intervals; where the occurrences of an interval agree
-   to the left as well, they are extended to a maximal repeat.
-
-Anchors with very many different surroundings are cut again with longer anchors
-first, so that no suffix array outgrows a task.
+2. equal runs become one, with their number;
+3. the different runs around an anchor go into a suffix array.  A stack scan of
+   the longest common prefixes gives the tree of common-prefix intervals.  The
+   occurrences of an interval are sorted by what stands before them; where these
+   left extensions part, one maximal repeat ends and the next begins.  A run that
+   occurs several times is a leaf of the tree and repeats as a whole;
+4. what repeats in a run does so in all runs equal to it.
+
+Where an anchor has very many different surroundings, its runs are cut again with
+longer anchors, so that no suffix array outgrows a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -128,14 +130,18 @@ def prefix_intervals(lcp: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((depth, first))
 
 
-def maximal_repeats(before: list[bytes], after: list[bytes],
-                    min_bytes: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+def maximal_repeats(before: list[bytes], after: list[bytes], min_bytes: int,
+                    copies: Sequence[int] = ()) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Repeats of at least ``min_bytes`` bytes around a common anchor.
 
     ``after[i]`` is the text from the anchor on, ``before[i]`` the text before it,
-    reversed.  Yields how far a repeat reaches to the right and its occurrences
-    as ``(i, how far i agrees with another occurrence to the left)``.
+    reversed; ``copies[i]`` is how often both occur together.  Yields how far a
+    repeat reaches to the right and its occurrences as ``(i, how far i agrees with
+    another occurrence to the left)``.
     """
+    for i, n in enumerate(copies):  # the leaves
+        if n > 1 and len(before[i]) + len(after[i]) >= min_bytes:
+            yield len(after[i]), [(i, len(before[i]))]
     order = sorted(range(len(after)), key=after.__getitem__)
     lcp = [0] + [_common(after[a], after[b]) for a, b in zip(order, order[1:])]
     left_rank = {x: r for r, x in enumerate(sorted(order, key=before.__getitem__))}
@@ -157,34 +163,32 @@ def maximal_repeats(before: list[bytes], after: list[bytes],
             yield depth, group
 
 
-def _repeats_in_groups(pieces: DataFrame, min_bytes: int) -> DataFrame:
-    """``doc_id, digest, start, size`` of repeats among the pieces with the same ``near`` hash."""
-    names = ["doc_id", "digest", "start", "size"]
-    id_type = pieces.schema["doc_id"].dataType.simpleString()
+def _repeats_in_groups(contents: DataFrame, min_bytes: int) -> DataFrame:
+    """``near, whole, offset, length``: what repeats in the different runs of each ``tree``.
 
-    def found(rows: list[dict]) -> Iterator[tuple]:
-        if len(rows) < 2:
-            return
-        before = [r["piece"][:r["anchor"]][::-1] for r in rows]
-        after = [r["piece"][r["anchor"]:] for r in rows]
-        for right, group in maximal_repeats(before, after, min_bytes):
-            for i, left in group:
-                r = rows[i]
-                yield r["doc_id"], r["digest"], r["start"] + r["anchor"] - left, right + left
+    Runs that are alone in their tree come without their bytes (``piece``).
+    """
+    names = ["near", "whole", "offset", "length"]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group: list[dict] = []
-        types: list[pa.DataType] = []
+    def found(rows: list[tuple]) -> Iterator[tuple]:
+        pieces = [piece or bytes(size) for *_, size, piece in rows]
+        before = [piece[:row[4]][::-1] for piece, row in zip(pieces, rows)]
+        after = [piece[row[4]:] for piece, row in zip(pieces, rows)]
+        for right, group in maximal_repeats(before, after, min_bytes, [row[3] for row in rows]):
+            for i, left in group:
+                _, near, whole, _, anchor, *_ = rows[i]
+                yield near, whole, anchor - left, right + left
 
-        def batch_of(spans: list[tuple]) -> pa.RecordBatch:
-            columns = zip(*spans) if spans else [[]] * len(names)
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+    def batch_of(spans: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*spans)] if spans else
+                                          [pa.array([], pa.int64())] * len(names), names)
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group: list[tuple] = []
         for batch in batches:
-            types = [batch.schema.field(c).type for c in names]
             out: list[tuple] = []
-            for row in batch.to_pylist():
-                if group and group[0]["near"] != row["near"]:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if group and group[0][0] != row[0]:
                     out += found(group)
                     group = []
                 group.append(row)
@@ -192,8 +196,20 @@ def _repeats_in_groups(pieces: DataFrame, min_bytes: int) -> DataFrame:
         if group:
             yield batch_of(list(found(group)))
 
-    return (pieces.repartition("near").sortWithinPartitions("near")
-            .mapInArrow(scan, f"doc_id {id_type}, digest int, start long, size int"))
+    return (contents.select("tree", "near", "whole", "copies", "anchor", "size", "piece").repartition("tree")
+            .sortWithinPartitions("tree").mapInArrow(scan, ", ".join(f"{c} long" for c in names)))
+
+
+def _distinct_rows(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` without repeated rows, and the rows that were repeated as ``doc_id, digest, start, size``."""
+    rows = written(texts.groupBy("doc_id", "digest").agg(F.count("*").alias("n"), F.first(F.octet_length("piece")).alias("size"))
+                   .where("n > 1"), "repeated-rows")
+    if not rows.isEmpty():
+        of = rows.select(F.col("doc_id").alias("of_id"), F.col("digest").alias("of"))
+        same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of"))
+        texts = written(texts.join(of, same, "left_anti").unionByName(
+            texts.join(of, same, "left_semi").dropDuplicates(["doc_id", "digest"])), "distinct-rows")
+    return texts, rows.select("doc_id", "digest", F.lit(0).cast("long").alias("start"), "size")
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -206,9 +222,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select("doc_id", F.hash("text").alias("digest"), F.col("text").cast("binary").alias("piece"))
     texts = texts.where(F.octet_length("piece") >= min_bytes)
+    texts, found = _distinct_rows(texts)
     source = texts.withColumn("at", F.lit(0).cast("long"))
     span = ["doc_id", "digest", "start", "size"]
-    found: DataFrame | None = None
     for share in _ANCHOR_SHARES:
         runs = written(_runs(source, min_bytes, round(share * min_bytes)), "runs")
         # small tables of their own let Spark split the joins at very common strings
@@ -216,20 +232,22 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             runs.groupBy("near").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
             .where("n > 1").select("near", (F.col("a") != F.col("b")).alias("mixed")), "repeated-anchors")
         repeated = written(runs.join(kinds, "near"), "repeated-runs")
-        mixed = repeated.where("mixed")
-        contents = written(mixed.groupBy("near", "whole").agg(
-            F.count("*").alias("copies"), F.min(F.struct(*span, "at", "anchor")).alias("one")), "run-contents")
-        copied = mixed.join(contents.where("copies > 1").select("near", "whole"), ["near", "whole"], "left_semi")
-        ones = contents.select("near", "one.*").withColumnsRenamed({"doc_id": "of_id", "digest": "of", "at": "from"})
+        contents = written(repeated.groupBy("near", "whole", "mixed").agg(
+            F.count("*").alias("copies"), F.min(F.struct(*span, "at", "anchor")).alias("one"))
+            .select("near", "whole", "mixed", "copies", "one.*"), "run-contents")
+        ones = contents.where("mixed").withColumnsRenamed({"doc_id": "of_id", "digest": "of", "at": "from"})
         pieces = written(
             source.join(ones, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of"))
                         & (F.col("at") == F.col("from")))
-            .select("near", *span, "anchor", F.substring(
+            .select("near", "whole", "copies", *span, "anchor", F.substring(
                 "piece", (F.col("start") - F.col("at")).cast("int") + 1, F.col("size")).alias("piece")), "pieces")
         crowded = contents.groupBy("near").count().where(F.col("count") > _MAX_GROUP).select("near")
-        inside = _repeats_in_groups(pieces.join(crowded, "near", "left_anti"), min_bytes)
-        spans = (repeated.where("not mixed").select(span).unionByName(copied.select(span)).unionByName(inside))
-        found = spans if found is None else found.unionByName(spans)
+        alone = contents.where("not mixed").unionByName(contents.where("copies > 1").join(crowded, "near", "left_semi").select(
+            *contents.columns)).withColumns({"piece": F.lit(None).cast("binary"), "tree": F.xxhash64("near", "whole")})
+        inside = _repeats_in_groups(pieces.join(crowded, "near", "left_anti").withColumn("tree", F.col("near"))
+                                    .unionByName(alone.select("near", *pieces.columns[1:], "tree")), min_bytes)
+        found = found.unionByName(repeated.join(inside, ["near", "whole"]).select(
+            "doc_id", "digest", (F.col("start") + F.col("offset")).alias("start"), F.col("length").cast("int").alias("size")))
         if crowded.isEmpty():
             break
         source = pieces.join(crowded, "near", "left_semi").select("doc_id", "digest", F.col("start").alias("at"), "piece")
