@@ -53,19 +53,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Names of the fully written versions under ``table_dir``, oldest first."""
-    jvm, fs, root = _hadoop_fs(spark, table_dir)
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, in order; none if it does not exist."""
+    _, fs, root = _hadoop_fs(spark, path)
     if not fs.exists(root):
         return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                names.append(name)
-    return sorted(names)
+    return sorted(status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the fully written versions under ``table_dir``, oldest first."""
+    return [name for name in list_folders(spark, table_dir)
+            if name.startswith(_VERSION_PREFIX) and is_committed(spark, f"{table_dir.rstrip('/')}/{name}")]
 
 
 def write_new_version(df: DataFrame, table_dir: str) -> str:

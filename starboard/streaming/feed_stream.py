@@ -14,7 +14,11 @@ never dropped and never double counted: the result depends only on the set of
 lines seen, not on their order.  Downstream aggregates sum ``change``, so a
 correction moves a review from its old bucket to its new one.
 
-The change log is the only state.  A micro-batch is written to a folder of its
+Takedowns may arrive as a second stream.  Their pairs are kept in a log of their
+own; a pair in it is never published again, and its published review is retracted.
+So it makes no difference which of the two arrives first.
+
+The logs are the only state.  A micro-batch is written to a folder of its
 own, which appears whole or not at all; a batch that is repeated after a stop
 finds its folder and writes nothing, so every change is there exactly once.
 ``compact_feed_reviews`` folds the log into a table of latest reviews, from which
@@ -27,11 +31,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starboard.operators.filters import without_pairs
 from starboard.operators.latest import latest_per_key
 from starboard.sources.feed_json import REVIEW_FIELDS, parse_feed_lines
-from starboard.sources.sinks import committed_versions, is_committed, read_current_version, write_new_version
+from starboard.sources.sinks import (
+    committed_versions, is_committed, list_folders, read_current_version, write_new_version,
+)
 
 FEED_LINE_SCHEMA = "arrived_at timestamp, file_name string, line_number bigint, value string"
+TAKEDOWN_SCHEMA = "reviewerID string, asin string"
 PAIR = ("reviewerID", "asin")
 ARRIVAL_ORDER = ("arrived_at", "file_name", "line_number")
 REVIEW_COLUMNS = ("file_name", "line_number", "arrived_at", *[n for n, _ in REVIEW_FIELDS])
@@ -53,24 +61,29 @@ def feed_line_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches of a log; empty before the first one."""
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException:
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch-{batch_id:012d}"
+
+
+def _read_log(spark: SparkSession, path: str, schema: str, after: int = -1, before: int | None = None) -> DataFrame:
+    """The batches of a log with numbers above ``after`` and below ``before``; others are not even listed."""
+    chosen = [name for name in list_folders(spark, path) if name.startswith("batch-")
+              and after < int(name[6:]) and (before is None or int(name[6:]) < before)
+              and is_committed(spark, f"{path.rstrip('/')}/{name}")]
+    if not chosen:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/{name}" for name in chosen])
 
 
 def _known_reviews(spark: SparkSession, changes_dir: str, table_dir: str | None) -> DataFrame:
     """Versions among which each pair's latest review is: the compacted table and later inserts."""
-    inserts = _read_log(spark, changes_dir, CHANGE_SCHEMA).where(F.col("change") == 1)
+    inserts = lambda after: (_read_log(spark, changes_dir, CHANGE_SCHEMA, after).where(F.col("change") == 1)
+                             .select(*REVIEW_COLUMNS))
     if table_dir is None or not committed_versions(spark, table_dir):
-        return inserts.select(*REVIEW_COLUMNS)
+        return inserts(-1)
     table = read_current_version(spark, table_dir)
-    through = table.agg(F.max("batch")).first()[0]
-    if through is not None:
-        inserts = inserts.where(F.col("batch") > F.lit(through))
-    return table.select(*REVIEW_COLUMNS).unionByName(inserts.select(*REVIEW_COLUMNS))
+    covered = table.select("batch").first()  # the same in every row
+    return table.select(*REVIEW_COLUMNS).unionByName(inserts(covered[0] if covered and covered[0] is not None else -1))
 
 
 def review_changes(latest: DataFrame, known: DataFrame) -> DataFrame:
@@ -111,20 +124,38 @@ def start_with_state_partitions(spark: SparkSession, state_partitions: int | Non
         spark.conf.set(key, before)
 
 
+def _withdrawn(known: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Retractions of the latest known reviews of ``pairs``."""
+    last = latest_per_key(known.select(*_RETRACTED).join(pairs, list(PAIR), "left_semi"), PAIR, ARRIVAL_ORDER)
+    return last.select(F.lit(-1).alias("change"), *[F.col(c) if c in _RETRACTED else F.lit(None).alias(c) for c in REVIEW_COLUMNS])
+
+
 def start_feed_ingest(spark: SparkSession, landing_dir: str, changes_dir: str,
                       quarantine_dir: str, checkpoint_dir: str, available_now: bool = True,
                       files_per_trigger: int | None = None, processing_time: str = "1 minute",
-                      table_dir: str | None = None) -> StreamingQuery:
+                      table_dir: str | None = None, takedown_landing_dir: str | None = None,
+                      takedowns_dir: str | None = None) -> StreamingQuery:
     """Start the ingest into the change log and the quarantine.
 
     With ``available_now`` it processes what has landed and stops; otherwise it
     runs continuously on a ``processing_time`` trigger.  It resumes from
     ``checkpoint_dir`` after a stop.  ``table_dir`` is the table that
-    ``compact_feed_reviews`` writes, if any.
+    ``compact_feed_reviews`` writes, if any.  Takedowns (reviewerID, asin) are read
+    as they land in ``takedown_landing_dir`` and logged in ``takedowns_dir``.
     """
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        changes, quarantine = (f"{d.rstrip('/')}/batch-{batch_id:012d}" for d in (changes_dir, quarantine_dir))
-        session = lines.sparkSession
+    def withdraw(rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """All pairs withdrawn so far, and those that this batch withdraws first."""
+        session, folder = rows.sparkSession, _batch_folder(takedowns_dir, batch_id)
+        if not is_committed(session, folder):
+            rows.where("is_takedown").select(*PAIR).dropna().distinct().write.mode("overwrite").parquet(folder)
+        earlier = _read_log(session, takedowns_dir, TAKEDOWN_SCHEMA, before=batch_id)
+        own = session.read.schema(TAKEDOWN_SCHEMA).parquet(folder)
+        return earlier.unionByName(own), own.join(earlier, list(PAIR), "left_anti")
+
+    def ingest(rows: DataFrame, batch_id: int) -> None:
+        changes, quarantine = (_batch_folder(d, batch_id) for d in (changes_dir, quarantine_dir))
+        session = rows.sparkSession
+        lines = rows.where("not is_takedown").select("arrived_at", "file_name", "line_number", "value")
         parsed = parse_feed_lines(lines).where(~F.col("is_blank")).persist()
         try:
             if not is_committed(session, quarantine):
@@ -132,20 +163,34 @@ def start_feed_ingest(spark: SparkSession, landing_dir: str, changes_dir: str,
                  .write.mode("overwrite").parquet(quarantine))
             if not is_committed(session, changes):
                 latest = latest_per_key(parsed.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS), PAIR, ARRIVAL_ORDER)
-                (review_changes(latest, _known_reviews(session, changes_dir, table_dir))
-                 .select(F.lit(batch_id).cast("bigint").alias("batch"), "*").write.mode("overwrite").parquet(changes))
+                known = _known_reviews(session, changes_dir, table_dir)
+                if takedowns_dir is None:
+                    found = review_changes(latest, known)
+                else:
+                    withdrawn, fresh = withdraw(rows, batch_id)
+                    found = review_changes(without_pairs(latest, withdrawn, PAIR), known).unionByName(_withdrawn(known, fresh))
+                found.select(F.lit(batch_id).cast("bigint").alias("batch"), "*").write.mode("overwrite").parquet(changes)
         finally:
             parsed.unpersist()
 
-    writer = (feed_line_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(ingest)
+    arriving = feed_line_stream(spark, landing_dir, files_per_trigger).withColumn("is_takedown", F.lit(False))
+    if takedowns_dir is not None:
+        takedowns = spark.readStream.schema(TAKEDOWN_SCHEMA).option("recursiveFileLookup", "true")
+        if files_per_trigger:
+            takedowns = takedowns.option("maxFilesPerTrigger", str(files_per_trigger))
+        arriving = arriving.unionByName(takedowns.parquet(takedown_landing_dir).withColumn("is_takedown", F.lit(True)),
+                                        allowMissingColumns=True)
+    writer = (arriving.writeStream.foreachBatch(ingest)
               .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/ingest"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def current_feed_reviews(spark: SparkSession, changes_dir: str, table_dir: str | None = None) -> DataFrame:
-    """The ingest's result: one row per pair, its latest valid line."""
-    return latest_per_key(_known_reviews(spark, changes_dir, table_dir), PAIR, ARRIVAL_ORDER)
+def current_feed_reviews(spark: SparkSession, changes_dir: str, table_dir: str | None = None,
+                         takedowns_dir: str | None = None) -> DataFrame:
+    """The ingest's result: one row per pair, its latest valid line, without withdrawn pairs."""
+    latest = latest_per_key(_known_reviews(spark, changes_dir, table_dir), PAIR, ARRIVAL_ORDER)
+    return latest if takedowns_dir is None else without_pairs(latest, _read_log(spark, takedowns_dir, TAKEDOWN_SCHEMA), PAIR)
 
 
 def compact_feed_reviews(spark: SparkSession, changes_dir: str, table_dir: str) -> DataFrame:
@@ -153,7 +198,8 @@ def compact_feed_reviews(spark: SparkSession, changes_dir: str, table_dir: str)
 
     The table says which batches it covers; safe while the ingest runs.
     """
-    through = _read_log(spark, changes_dir, CHANGE_SCHEMA).agg(F.max("batch")).first()[0]
+    through = max((int(name[6:]) for name in list_folders(spark, changes_dir) if name.startswith("batch-")
+                   and is_committed(spark, f"{changes_dir.rstrip('/')}/{name}")), default=None)
     latest = current_feed_reviews(spark, changes_dir, table_dir)
     # rows of a batch that ends meanwhile may be in the table already; reading them again changes nothing
     write_new_version(latest.withColumn("batch", F.lit(through).cast("bigint")), table_dir)

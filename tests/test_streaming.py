@@ -104,6 +104,37 @@ def test_stream_matches_batch_after_stop_and_restart(spark, tmp_path):
         assert [r["reason"] for r in quarantined] == ["malformed"]
 
 
+def test_takedowns_withdraw_reviews_whichever_comes_first(spark, tmp_path):
+    """Made-up takedowns before, with and after the lines of their pairs, one of them twice."""
+    expected = {(r["reviewerID"], r["asin"]) for r in expected_latest(spark).collect()}
+    takedowns = [[("R4", "B2"), ("R1", "B1")], [("R2", "B1"), ("R99", "B1"), (None, "B1")], [("R8", "B2"), ("R2", "B1")]]
+    gone = {pair for wave in takedowns for pair in wave}
+    for order in ("lines first", "takedowns first", "together"):
+        landing, taken, changes, quarantine, log, cps, table = (
+            str(tmp_path / order / n) for n in ("lines", "taken", "changes", "quarantine", "log", "cp", "table"))
+
+        def ingest():
+            S.start_feed_ingest(spark, landing, changes, quarantine, cps, table_dir=table, files_per_trigger=1,
+                                takedown_landing_dir=taken, takedowns_dir=log).awaitTermination()
+
+        spark.createDataFrame([], SCHEMA).write.parquet(f"{landing}/none")
+        spark.createDataFrame([], S.TAKEDOWN_SCHEMA).write.parquet(f"{taken}/none")
+        steps = [(landing, SCHEMA, wave) for wave in WAVES], [(taken, S.TAKEDOWN_SCHEMA, wave) for wave in takedowns]
+        if order == "takedowns first":
+            steps = steps[::-1]
+        steps = [s for pair in zip(*steps) for s in pair] if order == "together" else [*steps[0], *steps[1]]
+        for i, (folder, schema, wave) in enumerate(steps):
+            spark.createDataFrame(wave, schema).coalesce(1).write.parquet(f"{folder}/wave-{i}")
+            ingest()
+            if i == 2:
+                S.compact_feed_reviews(spark, changes, table)
+        live = S.current_feed_reviews(spark, changes, table, log)
+        assert {(r["reviewerID"], r["asin"]) for r in live.collect()} == expected - gone
+        # the change log adds up to the same reviews, so leaderboards over it lose withdrawn ones too
+        sums = spark.read.option("recursiveFileLookup", "true").parquet(changes).groupBy("reviewerID", "asin").agg(F.sum("change").alias("n"))
+        assert {(r["reviewerID"], r["asin"]): r["n"] for r in sums.where("n != 0").collect()} == dict.fromkeys(expected - gone, 1)
+
+
 def test_readers_before_the_first_batch_are_empty(spark, tmp_path):
     missing = str(tmp_path / "not-yet")
     assert G.feed_top_reviewers(spark, missing).count() == 0
