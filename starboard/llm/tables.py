@@ -4,20 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starboard.config import fresh_output_dir
+from starboard.sources.working_set import written
+
+__all__ = ["read_table", "written"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared work folder and read it back.
-
-    This cuts the lineage: later steps survive a lost executor without
-    repeating the earlier ones.
-    """
-    spark = df.sparkSession
-    path = fresh_output_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
