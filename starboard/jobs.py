@@ -19,7 +19,9 @@ from starboard.operators.filters import (
 )
 from starboard.operators.heavy_hitters import approx_top_counts
 from starboard.plans import analyses as A
-from starboard.plans import audits, communities, exports, fair_ratings, feed, history, moderation, report, words
+from starboard.plans import (
+    audits, communities, exports, fair_ratings, feed, history, moderation, recommendations, report, words,
+)
 from starboard.plans.analyses import ALL_YEARS, Years
 from starboard.sources import feed_json
 from starboard.sources.feed_json import scan_review_json, valid_feed_reviews
@@ -135,6 +137,11 @@ def coordinated_reviewers(spark: SparkSession, data_dir: str, days: int = 30, mi
     return communities.coordinated_reviewers(_reviews(spark, data_dir), days, min_books)
 
 
+def book_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every reviewer, the ten books they are most likely to review next."""
+    return recommendations.book_recommendations(_reviews(spark, data_dir), k)
+
+
 # ---------------------------------------------------------------- full aggregates
 
 def reviewer_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
