@@ -6,6 +6,8 @@ inside whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, functions as F
 
 # The store's product-page prefix; a book's page is this prefix plus its asin.
@@ -83,14 +85,15 @@ def is_other_rating(overall: str | Column = "overall") -> Column:
     return o.isNotNull() & ~o.isin(1.0, 5.0)
 
 
-def star_bucket_aggs(overall: str | Column = "overall") -> list[Column]:
+def star_bucket_aggs(overall: str | Column = "overall", count: Callable[[Column], Column] = F.count_if) -> list[Column]:
     """Three filtered counts in one aggregate: five_stars, one_stars, other_points.
 
-    An empty bucket is 0 and a NULL rating falls in no bucket.
+    An empty bucket is 0 and a NULL rating falls in no bucket.  ``count`` counts the
+    reviews that meet a condition.
     """
-    return [F.count_if(is_five_star(overall)).alias("five_stars"),
-            F.count_if(is_one_star(overall)).alias("one_stars"),
-            F.count_if(is_other_rating(overall)).alias("other_points")]
+    return [count(is_five_star(overall)).alias("five_stars"),
+            count(is_one_star(overall)).alias("one_stars"),
+            count(is_other_rating(overall)).alias("other_points")]
 
 
 def normalised_reason(reason: str | Column = "reason") -> Column:

@@ -19,7 +19,7 @@ from starboard.functions.columns import (
     DEFAULT_BASE_URL, FIRST_YEAR, LAST_YEAR, product_url,
 )
 from starboard.operators.aggregates import (
-    book_summary, rating_totals, review_counts, star_buckets,
+    book_summary, n_reviews, rating_totals, review_counts, star_buckets, with_copies,
 )
 from starboard.operators.filters import with_rating, with_year
 from starboard.operators.ranking import top_k
@@ -31,8 +31,8 @@ ALL_YEARS: Years = (FIRST_YEAR, LAST_YEAR)
 def _scope(reviews: DataFrame, yearly: bool, years: Years, cols: Sequence[str]) -> tuple[DataFrame, tuple[str, ...]]:
     """Project the needed columns and, for the yearly form, tag rows with their years."""
     if not yearly:
-        return reviews.select(*cols), ()
-    return with_year(reviews.select("reviewTime", *cols), years).drop("reviewTime"), ("year",)
+        return with_copies(reviews, *cols), ()
+    return with_year(with_copies(reviews, "reviewTime", *cols), years).drop("reviewTime"), ("year",)
 
 
 def _with_url(df: DataFrame, base_url: str) -> DataFrame:
@@ -43,7 +43,7 @@ def _with_url(df: DataFrame, base_url: str) -> DataFrame:
 
 def total_reviews(reviews: DataFrame) -> DataFrame:
     """One row: review_count, every row counted, repeats and NULLs included."""
-    return reviews.agg(F.count(F.lit(1)).alias("review_count"))
+    return reviews.agg(n_reviews(reviews).alias("review_count"))
 
 
 def _counts_per_text(reviews: DataFrame, keys: Sequence[str], years: Years) -> DataFrame:
@@ -54,7 +54,7 @@ def _counts_per_text(reviews: DataFrame, keys: Sequence[str], years: Years) -> D
     partition is shuffled.  The years are then read from those few rows and
     their counts summed per year: the same result as tagging every row.
     """
-    per_text = reviews.groupBy("reviewTime", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    per_text = reviews.groupBy("reviewTime", *keys).agg(n_reviews(reviews).alias("_n"))
     return with_year(per_text, years).drop("reviewTime")
 
 
@@ -67,7 +67,7 @@ def yearly_review_counts(reviews: DataFrame, years: Years = ALL_YEARS) -> DataFr
     """
     spark: SparkSession = reviews.sparkSession
     first, last = years
-    counted = (_counts_per_text(reviews.select("reviewTime"), [], years)
+    counted = (_counts_per_text(with_copies(reviews, "reviewTime"), [], years)
                .groupBy("year").agg(F.sum("_n").alias("review_count")))
     all_years = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
     return (all_years.join(F.broadcast(counted), "year", "left")
@@ -90,7 +90,7 @@ def yearly_reviewer_counts(reviews: DataFrame, years: Years = ALL_YEARS) -> Data
 
 def _reviewer_leaderboard(reviews: DataFrame, k: int | None, yearly: bool, years: Years) -> DataFrame:
     scoped, by = _scope(reviews, yearly, years, ["reviewerID"])
-    counts = review_counts(scoped.select(*by, F.col("reviewerID").alias("reviewerId")),
+    counts = review_counts(with_copies(scoped, *by, F.col("reviewerID").alias("reviewerId")),
                            [*by, "reviewerId"], "users_review_number")
     return top_k(counts, "users_review_number", "reviewerId", k, by=by)
 
@@ -131,13 +131,13 @@ def top_reviewers_with_names(reviews: DataFrame, k: int = 10) -> DataFrame:
     return _with_smallest_names(reviews, top_reviewers(reviews, k), k)
 
 
-def top_reviewer_name(reviews: DataFrame) -> DataFrame:
+def top_reviewer_name(reviews: DataFrame, readers: DataFrame | None = None) -> DataFrame:
     """The most active reviewer and their smallest non-NULL display name.
 
     No row when the first-ranked reviewer is the NULL group or the table is
-    empty.
+    empty.  ``readers`` may hold the same reviews condensed.
     """
-    first = _with_smallest_names(reviews, top_reviewers(reviews, 1), 1)
+    first = _with_smallest_names(reviews, top_reviewers(reviews if readers is None else readers, 1), 1)
     return first.where(F.col("reviewerId").isNotNull()).select("reviewerId", "reviewerName")
 
 
@@ -154,7 +154,7 @@ def _book_count_leaderboard(reviews: DataFrame, k: int | None, yearly: bool, yea
     scoped, by = _scope(reviews, yearly, years, cols)
     if stars is not None:
         scoped = with_rating(scoped, stars)
-    counts = review_counts(scoped.select(*by, "asin"), [*by, "asin"], metric)
+    counts = review_counts(with_copies(scoped, *by, "asin"), [*by, "asin"], metric)
     return _with_url(top_k(counts, metric, "asin", k, by=by), base_url)
 
 

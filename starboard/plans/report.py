@@ -1,7 +1,8 @@
 """All leaderboards and yearly analyses of a review corpus in one run.
 
 The corpus may be JSON Lines, as the store exports it, or a Parquet table.  It is
-read once; the columns that the analyses use stay cached while they run.
+read once; the columns that the analyses use stay cached while they run.  All
+leaderboards then start from two condensed tables, one per book and one per reviewer.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from starboard.config import fresh_output_dir
-from starboard.functions.columns import DEFAULT_BASE_URL, DROPPED_COLUMNS
+from starboard.functions.columns import DEFAULT_BASE_URL, DROPPED_COLUMNS, review_years
+from starboard.operators.aggregates import condensed
 from starboard.operators.filters import slim_reviews
 from starboard.operators.ranking import ranking_order
 from starboard.plans import analyses as A
 from starboard.sources.feed_json import read_reviews_json, scan_review_json
-from starboard.sources.working_set import cached_reviews
+from starboard.sources.working_set import cached_reviews, written
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -28,24 +30,32 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 def analyses(reviews: DataFrame, k: int = 10, yearly_k: int = 5, pool: int = 100, years: A.Years = A.ALL_YEARS,
              base_url: str = DEFAULT_BASE_URL) -> dict[str, DataFrame]:
-    """The report's parts by name."""
+    """The report's parts by name.
+
+    The reviews are shuffled twice, into numbers per book, rating and year and per
+    reviewer and year; all parts are computed from those.
+    """
     yearly = {"k": yearly_k, "years": years}
+    # a text of just its years says the same about a review as the whole date
+    own_years = F.array_join(review_years("reviewTime", *years), " ").alias("reviewTime")
+    books = written(condensed(reviews, "asin", "overall", own_years), "report-books")
+    readers = written(condensed(reviews, "reviewerID", own_years), "report-readers")
     return {
-        "total_reviews": A.total_reviews(reviews),
-        "top_reviewers": A.top_reviewers(reviews, k),
-        "top_reviewer_name": A.top_reviewer_name(reviews),
-        "most_reviewed_books": A.most_reviewed_books(reviews, k, base_url),
-        "most_five_star_books": A.most_five_star_books(reviews, k, base_url),
-        "most_one_star_books": A.most_one_star_books(reviews, k, base_url),
-        "top_rated_books": A.top_rated_books(reviews, k, pool, base_url),
-        "controversial_books": A.controversial_books(reviews, k, base_url),
-        "yearly_review_counts": A.yearly_review_counts(reviews, years),
-        "yearly_top_reviewers": A.yearly_top_reviewers(reviews, **yearly),
-        "yearly_most_reviewed_books": A.yearly_most_reviewed_books(reviews, **yearly, base_url=base_url),
-        "yearly_most_five_star_books": A.yearly_most_five_star_books(reviews, **yearly, base_url=base_url),
-        "yearly_most_one_star_books": A.yearly_most_one_star_books(reviews, **yearly, base_url=base_url),
-        "yearly_top_rated_books": A.yearly_top_rated_books(reviews, **yearly, pool=pool, base_url=base_url),
-        "yearly_controversial_books": A.yearly_controversial_books(reviews, **yearly, base_url=base_url),
+        "total_reviews": A.total_reviews(books),
+        "top_reviewers": A.top_reviewers(readers, k),
+        "top_reviewer_name": A.top_reviewer_name(reviews, readers),
+        "most_reviewed_books": A.most_reviewed_books(books, k, base_url),
+        "most_five_star_books": A.most_five_star_books(books, k, base_url),
+        "most_one_star_books": A.most_one_star_books(books, k, base_url),
+        "top_rated_books": A.top_rated_books(books, k, pool, base_url),
+        "controversial_books": A.controversial_books(books, k, base_url),
+        "yearly_review_counts": A.yearly_review_counts(books, years),
+        "yearly_top_reviewers": A.yearly_top_reviewers(readers, **yearly),
+        "yearly_most_reviewed_books": A.yearly_most_reviewed_books(books, **yearly, base_url=base_url),
+        "yearly_most_five_star_books": A.yearly_most_five_star_books(books, **yearly, base_url=base_url),
+        "yearly_most_one_star_books": A.yearly_most_one_star_books(books, **yearly, base_url=base_url),
+        "yearly_top_rated_books": A.yearly_top_rated_books(books, **yearly, pool=pool, base_url=base_url),
+        "yearly_controversial_books": A.yearly_controversial_books(books, **yearly, base_url=base_url),
     }
 
 

@@ -53,7 +53,7 @@ def test_every_job_runs_on_empty_tables(spark, data_root, tmp_path):
         spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
     counts = {name: job(spark, folder).count() for name, job in jobs.JOBS.items()}
     assert {n: c for n, c in counts.items() if c} == {
-        "total_reviews": 1, "yearly_review_counts": 23, "full_report": 24, "json_full_report": 24}
+        "total_reviews": 1, "yearly_review_counts": 23, "full_report": 24, "json_full_report": 24, "report_changes": 24}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -102,3 +102,11 @@ def test_adjusted_ratings_solve_the_penalised_problem(spark, data_root):
     for i, book in enumerate(books):
         assert got[book][0] == (b == i).sum()
         assert abs(got[book][1] / (mean + effects[i]) - 1) < 1e-3
+
+
+def test_the_report_shuffles_the_reviews_twice(spark, data_root):
+    """Only the two condensed tables and the look-up of one name may read the reviews."""
+    reviews = read_book_reviews(spark, f"{data_root}/sf0.01")
+    for name, part in analyses(reviews).items():
+        files = part.inputFiles()
+        assert any("book_reviews" in f for f in files) == (name == "top_reviewer_name"), name
