@@ -29,7 +29,7 @@ MIN_PAGES, MIN_SHARE = 5, 0.05
 DIFFERENCE = 2.0
 
 #: The host's overall purity counts as much as this many pages; templates below the threshold are rejected.
-SMOOTHING, MIN_PURITY = 5, 0.5
+SMOOTHING, MIN_PURITY = 10, 0.3
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
