@@ -189,7 +189,9 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 2_000, ch
                 yield pa.RecordBatch.from_arrays([part.column("quality"), pa.array(rows, pa.binary())],
                                                  ["quality", "features"])
 
-    sample = texts.join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("long"), "text")  # at most max_docs rows
+    # at most max_docs rows are broadcast, and as many texts stay if rows repeat an id
+    sample = (texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(
+        F.first("quality").cast("long").alias("quality"), F.min("text").alias("text")).select("quality", "text"))
     rows = sorted((int(r[0]), bytes(r[1])) for r in sample.mapInArrow(described, "quality long, features binary").collect())
     chains = []
     for quality, features in rows:

@@ -240,5 +240,6 @@ def drop_near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> D
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), row.alias("row"))).alias("first"))
             .select(F.col("first.row").alias("_row")))
     # repeated rows are reduced before the join, so that they don't meet in one task
-    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("digest"))).dropDuplicates(["_row"])
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    # all columns in one, so that none clashes with the key
+    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("_row"))
+    return rows.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select("doc.*")
