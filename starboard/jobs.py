@@ -20,7 +20,7 @@ from starboard.operators.filters import (
 from starboard.operators.heavy_hitters import approx_top_counts
 from starboard.plans import analyses as A
 from starboard.plans import (
-    audits, communities, exports, fair_ratings, feed, history, moderation, recommendations, report, words,
+    audits, breakdowns, communities, exports, fair_ratings, feed, history, moderation, recommendations, report, words,
 )
 from starboard.plans.analyses import ALL_YEARS, Years
 from starboard.sources import feed_json
@@ -232,6 +232,11 @@ def yearly_verified_share(spark: SparkSession, data_dir: str, years: Years = ALL
     return A.yearly_verified_share(_reviews(spark, data_dir), years=years)
 
 
+def yearly_rating_subtotals(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
+    """Reviews and mean rating by year, format and verified flag, with all subtotals."""
+    return breakdowns.yearly_rating_subtotals(_reviews(spark, data_dir), years)
+
+
 def yearly_rating_histogram(spark: SparkSession, data_dir: str, years: Years = ALL_YEARS) -> DataFrame:
     """Reviews per rating value and year."""
     return A.yearly_rating_histogram(_reviews(spark, data_dir), years=years)
@@ -386,6 +391,11 @@ def approx_yearly_distinct_reviewers(spark: SparkSession, data_dir: str, years:
     return A.approx_yearly_distinct_reviewers(_reviews(spark, data_dir), years=years)
 
 
+def approx_review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the reviews of each book are: median and 90 %, from sketches that can be merged."""
+    return breakdowns.review_lengths(breakdowns.length_sketches(_reviews(spark, data_dir)))
+
+
 def approx_top_reviewers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Approximate top ten reviewers, each estimate within 0.1% of the row count."""
     return approx_top_counts(_reviews(spark, data_dir), "reviewerID", k=k, out_key="reviewerId")
