@@ -111,8 +111,8 @@ for _name in (*TITLES, *_GNU, *(n for n in tuple(NOTICES) if n.startswith("CC")
                       *(f"{{SPDX-License-Identifier: {tag}}}" for tag in _tags)]
 for _name, _titles in TITLES.items():
     for _title in _titles:
-        NOTICES[_name] += [f"{{{verb} under {the}{_title}}}" for verb in ("licensed", "released", "distributed", "available", "published")
-                           for the in ("", "the ")]
+        NOTICES[_name] += [f"{{{verb} under {the}{_title}}}" for the in ("", "the ")
+                           for verb in ("licensed", "released", "distributed", "available", "published")]
         if any(c.isdigit() for c in _title) and " License" in _title:
             NOTICES[_name].append(f"{{{_title}}}")
 

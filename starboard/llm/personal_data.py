@@ -104,7 +104,8 @@ def find_entities(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id", "digest").orderBy("start", "end")
     last_end = F.max(F.when(~token, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     next_start = F.min(F.when(~token, F.col("start"))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    contexts = F.array(*[F.lower(F.regexp_extract("before", f"(?:^|(?<![\\p{{L}}\\p{{N}}_]))((?:{_WORD}){{{n}}})$", 1)) for n in (1, 2)])
+    last = lambda n: F.regexp_extract("before", f"(?:^|(?<![\\p{{L}}\\p{{N}}_]))((?:{_WORD}){{{n}}})$", 1)
+    contexts = F.array(*[F.lower(last(n)) for n in (1, 2)])
     return (placed.withColumn("inside", token & ((F.coalesce(last_end, F.lit(0)) > F.col("start"))
                                                  | (F.coalesce(next_start, F.col("end")) < F.col("end"))))
             .where("not inside")
