@@ -48,7 +48,8 @@ def review_bursts(reviews: DataFrame, max_days: int = 30, min_reviews: int = 5)
     ahead = book.orderBy("day").rangeBetween(Window.currentRow, max_days - 1)
     totals = daily.join(store, "day").select(
         "asin", "day", "n", "rated", "stars", "day_total", "all_reviews",
-        F.struct(F.col("day").alias("last"), *[F.sum(c).over(so_far).alias(c) for c in ("n", "rated", "stars")], "store").alias("upto"),
+        F.struct(F.col("day").alias("last"), *[F.sum(c).over(so_far).alias(c) for c in ("n", "rated", "stars")],
+                 "store").alias("upto"),
         F.sum("n").over(book).alias("book_total"))
     periods = totals.withColumn("ends", F.collect_list("upto").over(ahead)).withColumn("end", F.explode("ends"))
 

@@ -19,12 +19,14 @@ def controversial_book_words(reviews: DataFrame, k: int = 10, words_k: int = 10)
     """
     books = controversial_books(reviews, k).select("asin")
     stars = F.col("overall").cast("int").alias("stars")
-    texts = (reviews.select("asin", "overall", "reviewText").where(F.col("overall").isin(1.0, 5.0) & F.col("reviewText").isNotNull())
+    texts = (reviews.select("asin", "overall", "reviewText")
+             .where(F.col("overall").isin(1.0, 5.0) & F.col("reviewText").isNotNull())
              .join(F.broadcast(books), "asin", "left_semi"))  # k books are broadcast
     words = F.array_distinct(F.regexp_extract_all(F.lower("reviewText"), F.lit(_WORD), F.lit(0)))
     held = (texts.select("asin", stars, F.explode(words).alias("word")).groupBy("asin", "word")
             .agg(*[F.count_if(F.col("stars") == s).alias(f"held_{s}") for s in (1, 5)]))
-    totals = texts.groupBy("asin").agg(*[F.greatest(F.count_if(F.col("overall") == s), F.lit(1)).alias(f"all_{s}") for s in (1, 5)])
+    totals = texts.groupBy("asin").agg(
+        *[F.greatest(F.count_if(F.col("overall") == s), F.lit(1)).alias(f"all_{s}") for s in (1, 5)])
     counts = held.join(F.broadcast(totals), "asin")
     # both shares over the common denominator, so that leads compare exactly
     lead = F.col("held_1") * F.col("all_5") - F.col("held_5") * F.col("all_1")

@@ -127,7 +127,8 @@ def start_with_state_partitions(spark: SparkSession, state_partitions: int | Non
 def _withdrawn(known: DataFrame, pairs: DataFrame) -> DataFrame:
     """Retractions of the latest known reviews of ``pairs``."""
     last = latest_per_key(known.select(*_RETRACTED).join(pairs, list(PAIR), "left_semi"), PAIR, ARRIVAL_ORDER)
-    return last.select(F.lit(-1).alias("change"), *[F.col(c) if c in _RETRACTED else F.lit(None).alias(c) for c in REVIEW_COLUMNS])
+    return last.select(F.lit(-1).alias("change"),
+                       *[F.col(c) if c in _RETRACTED else F.lit(None).alias(c) for c in REVIEW_COLUMNS])
 
 
 def start_feed_ingest(spark: SparkSession, landing_dir: str, changes_dir: str,
