@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import time
+from collections import Counter
+from itertools import product
 
 from starboard.llm import page_text
 
@@ -33,19 +35,39 @@ def test_only_the_wrapper_can_tell_the_content(spark):
 
 def test_wrappers_do_not_grow_with_the_pages():
     def merged(n):
+        names = [prose(1) for _ in range(n)]
+        shared = frozenset(["", "div", *(f"div {name}" for name, pages in Counter(names).items() if pages > 1)])
         start, wrapper = time.perf_counter(), None
-        for i in range(n):
-            page = page_text.parse_page(f"<div id=post-{i}><div class=c{i}x>{i}</div></div><div class={prose(1)}>text</div>")
-            own = page_text.wrapper_of(page, str(i))
+        for i, name in enumerate(names):
+            page = page_text.parse_page(f"<div id=post-{i}><div class=c{i}x>{i}</div></div><div class={name}>text</div>")
+            own = page_text.wrapper_of(page, str(i), shared)
             wrapper = own if wrapper is None else page_text.merge_wrappers(wrapper, own)
-        return wrapper, time.perf_counter() - start
+        assert sorted(slot[0] for slot in wrapper[3]) == sorted(shared - {""})  # none is lost, none is there twice
+        return wrapper, len(shared), time.perf_counter() - start
 
-    small, _ = merged(200)
-    large, seconds = merged(10_000)
-    assert len(str(large)) < 2 * len(str(small)) + 10_000
+    small, few, _ = merged(200)
+    large, many, seconds = merged(10_000)
+    assert len(str(large)) < 2 * len(str(small)) + 100 * (many - few) + 10_000
     assert seconds < 60
 
 
+def test_rare_regions_are_known_on_hosts_with_many_kinds(spark):
+    names = ["".join(pair) for pair in product("abcdefghijklmnop", repeat=2)]
+
+    def page(n):
+        own = "".join(chr(97 + int(digit)) for digit in f"{n:04}")
+        title, body = prose(3), prose(60)
+        notice = f"The lasting words of {names[n % 100]} " * 5
+        html = (f"<div class='{names[n % 100]} rare'>{notice}</div><div class=title><h1>{title}</h1></div>"
+                f"<div class=text><p>{body}</p></div><div id={own}own>{prose(2)}</div>")
+        return html, f"{title} {body}"
+
+    pages = [page(n) for n in range(300)]
+    rows = [(n, f"http://a.example.com/{n}", html) for n, (html, _) in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {n: text for n, (_, text) in enumerate(pages)}
+
+
 def best_match(a, b):
     """The most nodes of two trees ``(label, children)`` with equal roots that can be matched in order."""
     if a[0] != b[0]:
