@@ -35,29 +35,57 @@ def reviews_k_core(reviews: DataFrame, k: int = 5) -> DataFrame:
     return slim.join(pairs, PAIR, "left_semi").select(*slim.columns)
 
 
-def _candidate_pairs(ratings: DataFrame, seconds: int, min_books: int) -> DataFrame:
-    """``a, b``: all pairs of reviewers that may agree on ``min_books`` books, and some that don't.
+def _numbered(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``reader, book, overall, time, top`` and ``reader, reviewerID``: numbers for the long keys, and each reader's most popular book.
 
-    Leave out each reviewer's ``min_books - 1`` most popular ratings.  If two
-    reviewers share ``min_books`` ratings, the least popular of them is still
-    there on both sides.  So bestsellers hardly ever have to be compared.
+    Books with a single reader are left out.
     """
-    rating = ["asin", "overall"]
-    mine = ratings.select("reviewerID", *rating).distinct()
-    popularity = mine.groupBy(*rating).agg(F.count(F.lit(1)).alias("reviewers")).where("reviewers > 1")
-    shared = written(mine.join(popularity, rating), "shared-ratings")
-    most_popular = Window.partitionBy("reviewerID").orderBy(F.desc("reviewers"), *rating)
-    popular = (shared.withColumn("place", F.row_number().over(most_popular)).where(F.col("place") < min_books)
-               .select("reviewerID", *rating))
-    rare = shared.join(popular, ["reviewerID", *rating], "left_anti").select("reviewerID", *rating)
-    # times at most `seconds` apart fall into the same span or into neighbouring ones
-    placed = written(ratings.join(rare, ["reviewerID", *rating], "left_semi").select(
-        "*", F.floor(F.col("unixReviewTime") / F.lit(seconds)).alias("span")), "rare-ratings")
-    near = placed.select(F.col("reviewerID").alias("other"), *rating, F.col("unixReviewTime").alias("other_time"),
-                         F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1)).alias("span"))
-    return (placed.join(near, [*rating, "span"])
-            .where((F.col("reviewerID") < F.col("other")) & (F.abs(F.col("unixReviewTime") - F.col("other_time")) <= seconds))
-            .select(F.col("reviewerID").alias("a"), F.col("other").alias("b")).distinct())
+    readers = written(ratings.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("n"))
+                      .select("reviewerID", F.monotonically_increasing_id().alias("reader")), "readers")
+    books = written(ratings.groupBy("asin").agg(F.count(F.lit(1)).alias("n"), F.min("reviewerID").alias("first"),
+                                                F.max("reviewerID").alias("last")).where("first != last")
+                    .select("asin", "n", F.monotonically_increasing_id().alias("book")), "books")
+    top = F.max(F.struct("n", "book")).over(Window.partitionBy("reader"))
+    numbered = ratings.join(books, "asin").join(readers, "reviewerID").select(
+        "reader", "book", "overall", F.col("unixReviewTime").alias("time"), top["book"].alias("top"))
+    return written(numbered, "numbered-ratings"), readers
+
+
+def _agreements(ratings: DataFrame, seconds: int) -> DataFrame:
+    """``a, b, book``: two readers who gave a book the same stars at most ``seconds`` apart; a < b, rows may repeat."""
+    # the later time falls into the same span as the earlier one or into the next
+    span = F.floor(F.col("time") / F.lit(seconds))
+    later = ratings.select(F.col("reader").alias("other"), "book", "overall", F.col("time").alias("later"), span.alias("span"))
+    earlier = ratings.select("reader", "book", "overall", "time", F.explode(F.array(span, span + 1)).alias("span"))
+    apart = F.col("later") - F.col("time")
+    return (earlier.join(later, ["book", "overall", "span"])
+            .where((F.col("reader") != F.col("other")) & (apart <= seconds)
+                   & ((apart > 0) | (apart == 0) & (F.col("reader") < F.col("other"))))
+            .select(F.least("reader", "other").alias("a"), F.greatest("reader", "other").alias("b"), "book"))
+
+
+def _links(ratings: DataFrame, seconds: int, min_books: int) -> DataFrame:
+    """``a, b``: the readers who agree on at least ``min_books`` books.
+
+    Each reader's most popular book is left out at first, so bestsellers hardly ever
+    have to be compared.  Of the books that two readers agree on, only the most popular
+    one can be missing then.  It is looked up for those who lack just one book.
+    """
+    if min_books < 2:
+        return _agreements(ratings, seconds).select("a", "b").distinct()
+    # dealt out once, by pair, for both steps of the distinct count
+    agreed = (_agreements(ratings.where("book != top"), seconds).repartition("a", "b").groupBy("a", "b")
+              .agg(F.count_distinct("book").alias("books")))
+    close = written(agreed.where(F.col("books") >= min_books - 1), "close-readers")
+    lacking = close.where(F.col("books") < min_books)
+    tops = ratings.where("book = top").drop("top")
+    theirs = ratings.select(F.col("reader").alias("other"), "book", "overall", F.col("time").alias("other_time"))
+    both_ways = lacking.select(F.col("a").alias("reader"), F.col("b").alias("other")).unionByName(
+        lacking.select(F.col("b").alias("reader"), F.col("a").alias("other")))
+    completed = (both_ways.join(tops, "reader").join(theirs, ["other", "book", "overall"])
+                 .where(F.abs(F.col("time") - F.col("other_time")) <= seconds)
+                 .select(F.least("reader", "other").alias("a"), F.greatest("reader", "other").alias("b")).distinct())
+    return close.where(F.col("books") >= min_books).select("a", "b").unionByName(completed)
 
 
 def coordinated_reviewers(reviews: DataFrame, days: int = 30, min_books: int = 3) -> DataFrame:
@@ -68,24 +96,12 @@ def coordinated_reviewers(reviews: DataFrame, days: int = 30, min_books: int = 3
     smallest id), group_size and links (reviewers linked directly).  Rows with a
     NULL in any of the four columns used are left out; repeated rows change nothing.
     """
-    seconds = days * 86_400
     ratings = written(reviews.select(*PAIR, "overall", "unixReviewTime").dropna().distinct(), "ratings")
-    candidates = _candidate_pairs(ratings, seconds, min_books)
-    # look up the reviews of the one with fewer of them, then what the other gave the same books
-    sizes = ratings.groupBy("reviewerID").agg(F.count(F.lit(1)).alias("size"))
-    for side in ("a", "b"):
-        candidates = candidates.join(sizes.withColumnsRenamed({"reviewerID": side, "size": f"size_{side}"}), side)
-    a_first = F.col("size_a") <= F.col("size_b")
-    ordered = candidates.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("reviewerID"),
-                                F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("other"))
-    theirs = ratings.withColumnsRenamed({"reviewerID": "other", "unixReviewTime": "other_time"})
-    agreed = (ordered.join(ratings, "reviewerID").join(theirs, ["other", "asin", "overall"])
-              .where(F.abs(F.col("unixReviewTime") - F.col("other_time")) <= seconds)
-              .groupBy("reviewerID", "other").agg(F.count_distinct("asin").alias("books")))
-    links = written(agreed.where(F.col("books") >= min_books).select(F.col("reviewerID").alias("a"), F.col("other").alias("b")),
-                    "reviewer-links")
-    direct = (links.select(F.explode(F.array("a", "b")).alias("reviewerId")).groupBy("reviewerId")
+    numbered, readers = _numbered(ratings)
+    links = written(_links(numbered, days * 86_400, min_books), "reviewer-links")
+    direct = (links.select(F.explode(F.array("a", "b")).alias("reader")).groupBy("reader")
               .agg(F.count(F.lit(1)).alias("links")))
-    groups = connected_components(links).withColumnsRenamed({"node": "reviewerId", "component": "group_id"})
-    sized = groups.join(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group_id")
-    return sized.join(direct, "reviewerId").select("reviewerId", "group_id", "group_size", "links")
+    members = written(connected_components(links).withColumnRenamed("node", "reader").join(direct, "reader")
+                      .join(readers, "reader").select("component", F.col("reviewerID").alias("reviewerId"), "links"), "members")
+    groups = members.groupBy("component").agg(F.min("reviewerId").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return members.join(groups, "component").select("reviewerId", "group_id", "group_size", "links")

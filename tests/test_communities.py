@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from starboard.plans import communities
 from starboard.plans.communities import coordinated_reviewers, reviews_k_core
 
 DAY = 86_400
@@ -69,6 +70,20 @@ def test_coordinated_reviewers_equal_comparing_all_pairs(spark):
         assert expected or min_books == 30
 
 
+def test_only_the_missing_book_of_close_reviewers_is_looked_up(spark, monkeypatch):
+    # two busy reviewers agree on three of their many books, one of them a bestseller that everybody reviews
+    rows = [(f"r{i}", "bestseller", 5.0, 0) for i in range(200)]
+    rows += [(r, f"{r}-{i}", 5.0, 0) for r in ("r0", "r1") for i in range(300)]
+    rows += [(r, book, 5.0, 0) for r in ("r0", "r1") for book in ("x", "y")]
+    tables = {}
+    write = communities.written
+    monkeypatch.setattr(communities, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    found = coordinated_reviewers(table(spark, rows))
+    assert sorted(map(tuple, found.collect())) == [("r0", "r0", 2, 1), ("r1", "r0", 2, 1)]
+    assert tables["close-readers"].count() == 1
+    assert tables["numbered-ratings"].where("book != top").count() == 4
+
+
 def test_no_reviews(spark):
     empty = table(spark, [("r", "b", 5.0, 0)]).where("false")
     assert reviews_k_core(empty).count() == coordinated_reviewers(empty).count() == 0
